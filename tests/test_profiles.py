@@ -1,0 +1,40 @@
+from conftest import assert_same_rows
+
+from wellspring.plans import associations, profiles
+
+
+def test_sentinel_audit_matches_sql(spark, small_dir):
+    assert_same_rows(profiles.sentinel_audit(spark, small_dir), profiles.SENTINEL_AUDIT_SQL, small_dir)
+
+
+def test_class_distribution_matches_sql(spark, small_dir):
+    assert_same_rows(profiles.class_distribution(spark, small_dir), profiles.CLASS_DISTRIBUTION_SQL,
+                     small_dir)
+
+
+def test_group_moments_matches_sql(spark, small_dir):
+    assert_same_rows(profiles.group_moments(spark, small_dir), profiles.GROUP_MOMENTS_SQL, small_dir)
+
+
+def test_group_mode_matches_sql(spark, small_dir):
+    assert_same_rows(profiles.group_mode(spark, small_dir), profiles.GROUP_MODE_SQL, small_dir)
+
+
+def test_equal_width_bins_matches_sql(spark, small_dir):
+    assert_same_rows(profiles.equal_width_bins(spark, small_dir), profiles.EQUAL_WIDTH_BINS_SQL,
+                     small_dir)
+
+
+def test_value_counts_matches_sql(spark, small_dir):
+    assert_same_rows(profiles.value_counts(spark, small_dir), profiles.VALUE_COUNTS_SQL, small_dir)
+
+
+def test_pearson_matches_sql(spark, small_dir):
+    assert_same_rows(associations.pearson_with_target(spark, small_dir),
+                     associations.PEARSON_WITH_TARGET_SQL, small_dir)
+
+
+def test_woe_and_iv_match_sql(spark, small_dir):
+    assert_same_rows(associations.woe_table(spark, small_dir), associations.WOE_TABLE_SQL, small_dir)
+    assert_same_rows(associations.information_value(spark, small_dir),
+                     associations.INFORMATION_VALUE_SQL, small_dir)
