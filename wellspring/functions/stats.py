@@ -16,6 +16,7 @@
 
 from __future__ import annotations
 
+import bisect
 import math
 from collections import defaultdict
 
@@ -54,12 +55,13 @@ def _as_double(col: Column) -> Column:
 
 
 def select_ranks(long_df: DataFrame, requests: dict, group: str = "column",
-                 value: str = "value") -> dict:
+                 value: str = "value", with_below: bool = False) -> dict:
     """Exact values at 0-based ranks.
 
     ``long_df`` holds (group, value) rows with non-null, non-NaN numeric
     values. ``requests`` maps group -> iterable of ranks. Returns a dict
-    (group, rank) -> value (a double).
+    (group, rank) -> value (a double), or -> (value, rows below value) with
+    ``with_below``.
     """
     spark = long_df.sparkSession
     data = long_df.select(F.col(group).cast("string").alias("g"), _as_double(F.col(value)).alias("v"))
@@ -81,7 +83,7 @@ def select_ranks(long_df: DataFrame, requests: dict, group: str = "column",
         active = {k: s for k, s in state.items() if k not in result}
         for k, s in list(active.items()):
             if s[0] == s[1]:
-                result[k] = s[0]
+                result[k] = (s[0], s[2])
                 del active[k]
         if not active:
             break
@@ -114,7 +116,9 @@ def select_ranks(long_df: DataFrame, requests: dict, group: str = "column",
     for k in state:
         if k not in result:  # refinement stalled: collect what is left
             _collect_ranks(spark, data, {k: state[k]}, result)
-    return result
+    if with_below:
+        return result
+    return {k: v[0] for k, v in result.items()}
 
 
 def _collect_ranks(spark: SparkSession, data: DataFrame, small: dict, result: dict) -> None:
@@ -128,7 +132,43 @@ def _collect_ranks(spark: SparkSession, data: DataFrame, small: dict, result: di
     index = {t: i for i, t in enumerate(intervals)}
     for k, s in small.items():
         vals = sorted(values[index[(k[0], s[0], s[1])]])
-        result[k] = vals[k[1] - s[2]]
+        v = vals[k[1] - s[2]]
+        result[k] = (v, s[2] + bisect.bisect_left(vals, v))
+
+
+def select_pairs(df: DataFrame, group: str, key: str, tiebreak: str, requests: dict) -> dict:
+    """Rows at 0-based ranks in (key, tiebreak) order, per group.
+
+    Returns (group, rank) -> (key value, tiebreak value). The key is selected
+    first; ties on the key are resolved by a second selection on the
+    tiebreak among the tied rows only, so a heavily repeated key value is
+    still handled by aggregates rather than collected.
+    """
+    spark = df.sparkSession
+    base = df.select(F.col(group).cast("string").alias("g"), F.col(key).cast("double").alias("k"),
+                     F.col(tiebreak).cast("double").alias("t"))
+    first = select_ranks(base.select("g", F.col("k").alias("v")), requests, "g", "v", with_below=True)
+    if not first:
+        return {}
+    labels = []
+    second_req = {}
+    for i, ((g, r), (kv, below)) in enumerate(sorted(first.items())):
+        label = f"r{i}"
+        labels.append((label, g, kv))
+        second_req[label] = [r - below]
+    lab = spark.createDataFrame(labels, "label string, g string, kv double")
+    tied = base.join(F.broadcast(lab), (base.g == lab.g) & (base.k == lab.kv)).select("label", F.col("t").alias("v"))
+    second = select_ranks(tied, second_req, "label", "v")
+    out = {}
+    for i, ((g, r), (kv, _)) in enumerate(sorted(first.items())):
+        out[(g, r)] = (kv, second[(f"r{i}", second_req[f"r{i}"][0])])
+    return out
+
+
+def at_or_after(key: Column, tiebreak: Column, bound: tuple) -> Column:
+    """(key, tiebreak) >= bound in lexicographic order."""
+    kv, tv = bound
+    return (key > F.lit(kv)) | ((key == F.lit(kv)) & (tiebreak >= F.lit(tv)))
 
 
 def exact_quantiles(long_df: DataFrame, probs: list[float], group: str = "column",
