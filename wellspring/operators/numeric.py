@@ -9,8 +9,11 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from wellspring.functions.expressions import melt, nan_to_null
 
@@ -139,15 +142,18 @@ def random_fourier_features(df: DataFrame, input_col: str, output_col: str, n_in
     """Random Fourier features approximating the Gaussian kernel exp(-gamma |x - y|^2).
 
     z(x) = sqrt(2 / D) cos(W x + b), W ~ N(0, 2 gamma), b ~ U(0, 2 pi)
-    (Rahimi and Recht, 2007). The projection is a fixed matrix applied with
-    built-in array functions, so it stays in the JVM.
+    (Rahimi and Recht, 2007). The fixed projection is applied per Arrow batch
+    with one NumPy matrix product.
     """
     rng = np.random.default_rng(seed)
-    w = rng.normal(0.0, math.sqrt(2.0 * gamma), size=(n_features, n_inputs))
+    w = rng.normal(0.0, math.sqrt(2.0 * gamma), size=(n_inputs, n_features))
     b = rng.uniform(0.0, 2.0 * math.pi, size=n_features)
-    from pyspark.ml.functions import array_to_vector, vector_to_array
-    arr = vector_to_array(F.col(input_col))
     scale = math.sqrt(2.0 / n_features)
-    feats = [F.lit(scale) * F.cos(sum(arr[j] * float(w[k, j]) for j in range(n_inputs)) + F.lit(float(b[k])))
-             for k in range(n_features)]
-    return df.withColumn(output_col, array_to_vector(F.array(*feats)))
+
+    @pandas_udf("array<double>")
+    def project(x: pd.Series) -> pd.Series:
+        m = np.vstack(x.to_numpy()) if len(x) else np.zeros((0, n_inputs))
+        z = scale * np.cos(m @ w + b)
+        return pd.Series(list(z))
+
+    return df.withColumn(output_col, array_to_vector(project(vector_to_array(F.col(input_col)))))
