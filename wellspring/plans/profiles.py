@@ -144,7 +144,7 @@ WITH l AS (UNPIVOT (SELECT CAST(amount_tsh AS DOUBLE) AS amount_tsh, CAST(gps_he
                            CAST(num_private AS DOUBLE) AS num_private, CAST(population AS DOUBLE) AS population,
                            CAST(construction_year AS DOUBLE) AS construction_year FROM waterpoints)
            ON COLUMNS(*) INTO NAME "column" VALUE v),
-     v AS (SELECT * FROM l WHERE v IS NOT NULL AND NOT isnan(v)),
+     v AS (SELECT * FROM l WHERE v IS NOT NULL AND v <> 'NaN'::DOUBLE),
      b AS (SELECT "column", min(v) AS lo, max(v) AS hi FROM v GROUP BY 1),
      x AS (SELECT v."column", lo, hi,
                   CASE WHEN hi = lo THEN 2 ELSE

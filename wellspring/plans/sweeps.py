@@ -33,7 +33,7 @@ def top_candidates_per_search(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 SWEEP_LONG_SQL = """
-WITH e AS (SELECT run_id, search_id, model, CASE WHEN isnan(mean_test_score) THEN NULL ELSE mean_test_score END AS score,
+WITH e AS (SELECT run_id, search_id, model, CASE WHEN NOT isfinite(mean_test_score) THEN NULL ELSE mean_test_score END AS score,
                   unnest(map_keys(params)) AS key, unnest(map_values(params)) AS value FROM tuning_runs),
 p AS (SELECT *, CASE WHEN strpos(key, '__') > 0 THEN substr(key, strpos(key, '__') + 2) ELSE key END AS param FROM e),
 r AS (SELECT *, row_number() OVER (PARTITION BY run_id, param ORDER BY key DESC) AS rn FROM p)
@@ -42,9 +42,9 @@ SELECT run_id, param, search_id, model, value, score FROM r WHERE rn = 1
 
 TOP_CANDIDATES_PER_SEARCH_SQL = """
 WITH t AS (SELECT *, array_to_string(list_transform(list_sort(map_entries(params)),
-                  e -> e.key || '=' || coalesce(e.value, 'null')), ';') AS ptext FROM tuning_runs),
+                  lambda e: e.key || '=' || coalesce(e.value, 'null')), ';') AS ptext FROM tuning_runs),
 l AS (SELECT *, row_number() OVER (PARTITION BY search_id, ptext ORDER BY run_id DESC) AS rn FROM t),
-c AS (SELECT * FROM l WHERE rn = 1 AND NOT isnan(mean_test_score)),
+c AS (SELECT * FROM l WHERE rn = 1 AND isfinite(mean_test_score)),
 r AS (SELECT *, row_number() OVER (PARTITION BY search_id ORDER BY mean_test_score DESC, run_id) AS rk FROM c)
 SELECT search_id, CAST(rk AS INTEGER) AS rank, run_id, model, ptext AS params, mean_test_score, std_test_score
 FROM r WHERE rk <= 3
