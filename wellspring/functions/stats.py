@@ -41,6 +41,28 @@ def lookup_join(df: DataFrame, lookup: DataFrame, on, how: str = "left",
     return df.join(side, on, how)
 
 
+SMALL_LOOKUP_ROWS = 20_000
+
+
+def collect_if_small(lookup: DataFrame, max_rows: int = SMALL_LOOKUP_ROWS):
+    """Rows of a fitted lookup table when it has at most ``max_rows`` rows, else None.
+
+    Small fitted tables are inlined into the replay plan as literal maps or
+    sets, which keeps long cleaning chains free of joins; larger ones are
+    joined instead.
+    """
+    rows = lookup.limit(max_rows + 1).collect()
+    return rows if len(rows) <= max_rows else None
+
+
+def literal_map(pairs) -> Column:
+    """A literal map column from (key, value) pairs."""
+    flat = []
+    for k, v in pairs:
+        flat += [F.lit(k), F.lit(v)]
+    return F.create_map(*flat) if flat else F.create_map().cast("map<string,string>")
+
+
 def top_level(value: Column, count: Column) -> Column:
     """Aggregate giving struct(neg, value) of the most frequent value, ties to smallest.
 

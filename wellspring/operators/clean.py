@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellspring.functions.expressions import clip, melt, nan_to_null
-from wellspring.functions.stats import exact_quantiles, lookup_join, top_level
+from wellspring.functions.stats import collect_if_small, exact_quantiles, literal_map, lookup_join, top_level
 
 RARE = "Rare"
 
@@ -91,6 +91,14 @@ def fit_rare_levels(df: DataFrame, columns: list[str], min_count: int = 25) -> D
 
 def apply_rare_levels(df: DataFrame, kept: DataFrame, columns: list[str]) -> DataFrame:
     """Kept levels stay, other non-null values (unseen ones too) become 'Rare', nulls stay null."""
+    rows = collect_if_small(kept)
+    if rows is not None:
+        levels = {c: [] for c in columns}
+        for r in rows:
+            levels.setdefault(r["column"], []).append(r["level"])
+        return df.withColumns({c: F.when(F.col(c).isNull(), F.lit(None).cast("string"))
+                               .when(F.col(c).cast("string").isin(levels[c]), F.col(c).cast("string"))
+                               .otherwise(F.lit(RARE)) for c in columns})
     out = df
     for c in columns:
         k = kept.where(F.col("column") == c).select(F.col("level").alias(f"__k_{c}"))
@@ -141,6 +149,11 @@ def fit_group_means(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
 
 
 def apply_group_means(df: DataFrame, means: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    rows = collect_if_small(means)
+    if rows is not None:
+        return df.withColumns({c: F.coalesce(F.col(c), F.try_element_at(
+            literal_map([(r[key], r[f"__m_{c}"]) for r in rows if r[key] is not None and r[f"__m_{c}"] is not None]),
+            F.col(key))) for c in columns}) if rows else df
     j = lookup_join(df, means, key, "left")
     return j.withColumns({c: F.coalesce(F.col(c), F.col(f"__m_{c}")) for c in columns}) \
         .drop(*[f"__m_{c}" for c in columns])
@@ -167,8 +180,18 @@ def fit_mode_tables(df: DataFrame, key_sets: list[list[str]], columns: list[str]
 def apply_mode_cascade(df: DataFrame, tables: list[DataFrame], key_sets: list[list[str]],
                        columns: list[str]) -> DataFrame:
     """Fill nulls from the first key set whose group mode exists; no global fallback."""
-    out = df
     filled = {c: F.col(c) for c in columns}
+    small = [collect_if_small(t) for t in tables]
+    if all(r is not None for r in small):
+        for keys, rows in zip(key_sets, small):
+            key_expr = F.concat_ws("\u0001", *[F.coalesce(F.col(k).cast("string"), F.lit("\u0000")) for k in keys])
+            for c in columns:
+                pairs = [("\u0001".join("\u0000" if r[k] is None else str(r[k]) for k in keys), r[f"__mode_{c}"])
+                         for r in rows if r[f"__mode_{c}"] is not None]
+                if pairs:
+                    filled[c] = F.coalesce(filled[c], F.try_element_at(literal_map(pairs), key_expr))
+        return df.withColumns(filled)
+    out = df
     for i, (keys, table) in enumerate(zip(key_sets, tables)):
         renamed = table.select(*[F.col(k).alias(f"__k{i}_{k}") for k in keys],
                                *[F.col(f"__mode_{c}").alias(f"__m{i}_{c}") for c in columns])

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wellspring.functions.expressions import melt
-from wellspring.functions.stats import BROADCAST_ROWS, lookup_join
+from wellspring.functions.stats import BROADCAST_ROWS, collect_if_small, literal_map, lookup_join
 from wellspring.operators.association import text_class_counts, woe_from_counts
 
 CLASSES = [0, 1, 2]
@@ -60,7 +60,23 @@ class EncodingModel:
                              F.coalesce(F.col("value"), F.col("default")).cast("double").alias("value"))
 
     def transform_wide(self, df: DataFrame, drop_original: bool = False) -> DataFrame:
-        """Append one double column per output feature (one lookup join per source column)."""
+        """Append one double column per output feature.
+
+        A small fitted table is inlined as literal maps; a large one is
+        joined, one lookup join per source column.
+        """
+        rows = collect_if_small(self.lookup)
+        if rows is not None:
+            maps = {}
+            for r in rows:
+                maps.setdefault(r["feature"], []).append((r["level"], r["value"]))
+            cols = {}
+            for c, f, d in self.features:
+                pairs = [(k, v) for k, v in maps.get(f, []) if k is not None and v is not None]
+                val = F.try_element_at(literal_map(pairs), F.col(c).cast("string")) if pairs else F.lit(None)
+                cols[f] = F.coalesce(val.cast("double"), F.lit(d).cast("double"))
+            out = df.withColumns(cols)
+            return out.drop(*self.columns) if drop_original else out
         out = df
         for c in self.columns:
             feats = [(f, d) for col, f, d in self.features if col == c]
