@@ -299,3 +299,14 @@ def feature_matrices(spark: SparkSession, table_dir: str) -> DataFrame:
     """Labelled and scoring feature matrices from the clean tables (long form)."""
     return build_features(spark, table_dir)
 
+
+
+def score_stream(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Stream the scoring table through the chain fitted on labelled rows; one row per id."""
+    from wellspring.streaming.scoring import read_sink, start_scoring
+    chain = StatusChain.fit(_labelled(spark, table_dir))
+    run = scratch_path(spark, f"score-stream-{uuid.uuid4().hex}")
+    query = start_scoring(spark, table_dir, chain, os.path.join(run, "sink"), os.path.join(run, "checkpoint"),
+                          "waterpoints_scoring.parquet")
+    query.awaitTermination()
+    return read_sink(spark, os.path.join(run, "sink"))
