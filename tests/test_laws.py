@@ -56,3 +56,11 @@ def test_stream_scores_equal_batch_and_restart_adds_nothing(spark, small_dir):
     assert joined.where("status_group != b").count() == 0
     start_scoring(spark, small_dir, chain, sink, ckpt, "waterpoints_scoring.parquet").awaitTermination()
     assert read_sink(spark, sink).count() == n_ids
+
+
+def test_smote_reaches_target_count(spark, small_dir):
+    from wellspring.plans import sampling
+    out = sampling.smote(spark, small_dir)
+    counts = {(r["target"], r["synthetic"]): r["count"] for r in out.groupBy("target", "synthetic").count().collect()}
+    assert counts[(1, False)] + counts.get((1, True), 0) == counts[(0, False)]
+    assert out.where("synthetic AND id IS NOT NULL").count() == 0

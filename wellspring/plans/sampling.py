@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellspring.operators import sampling
-from wellspring.sources.survey import labelled_rows
+from wellspring.operators import oversample, sampling
+from wellspring.sources.survey import NUMERIC, labelled_rows
 
 SEED = 23
 
@@ -27,3 +27,11 @@ def repeated_kfold(spark: SparkSession, table_dir: str) -> DataFrame:
     """Five shuffled unstratified folds, one repeat, from seed 23."""
     df = labelled_rows(spark, table_dir).select("id")
     return sampling.repeated_kfold(df, 5, 1, SEED).select("id", F.col("repeat"), "fold")
+
+
+def smote(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Repair class grown to the size of the non-functional class with SMOTE rows."""
+    df = labelled_rows(spark, table_dir).select("id", "target", *NUMERIC).dropna(subset=NUMERIC)
+    n0 = df.where(F.col("target") == 0).count()
+    out = oversample.smote(df, NUMERIC, "target", 1, n0, 5, SEED, grid=("gps_height", "population"))
+    return out.select("id", "synthetic", F.col("target").cast("int"), *NUMERIC)
