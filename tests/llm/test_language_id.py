@@ -23,7 +23,7 @@ def test_gradients_match_differences():
         return -np.log(net.probabilities(windows)[np.arange(5), labels].astype(np.float64)).mean()
 
     gradient = net.gradients(windows, labels)[-2]
-    for at in [(0, 0), (20, 1), (47, 0)]:
+    for at in [(0, 0), (20, 1), (31, 0)]:
         before = loss()
         net.out[at] += 1e-2
         assert abs((loss() - before) / 1e-2 - gradient[at]) < 2e-2

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 WINDOW = 256
 EMBEDDING = 6
-WIDTHS = (2, 3, 4)
+WIDTHS = (2, 4)
 FILTERS = 16
 #: Labelled rows that a network is trained on at most, and windows taken from each.
 TRAINING_ROWS = 3000
@@ -56,11 +56,11 @@ class ByteNetwork:
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
         """Probability of each language for each row of a (windows, WINDOW) byte matrix."""
         found = np.empty((len(windows), len(self.languages)), dtype=np.float32)
-        for start in range(0, len(windows), 64):
-            pooled = self._pooled(self._responses(windows[start:start + 64])[1])
+        for start in range(0, len(windows), 16):
+            pooled = self._pooled(self._responses(windows[start:start + 16])[1])
             scores = np.maximum(pooled, 0) @ self.out + self.out_bias
             scores = np.exp(scores - scores.max(axis=1, keepdims=True))
-            found[start:start + 64] = scores / scores.sum(axis=1, keepdims=True)
+            found[start:start + 16] = scores / scores.sum(axis=1, keepdims=True)
         return found
 
     def gradients(self, windows: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
