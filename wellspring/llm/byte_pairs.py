@@ -27,7 +27,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 LATIN_PATTERN = r"""'(?:s|t|re|ve|m|ll|d)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"""
 BEYOND_LATIN = re.compile("[^\t-\r -~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]")
 #: Pieces, and pairs of neighbours, whose results a task remembers; all others are worked out each time.
-REMEMBERED = 600_000
+REMEMBERED = 500_000
 
 
 def read_ranks(path: str) -> bytes:
@@ -36,12 +36,22 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
+def read_tokens(content: bytes) -> dict[int, bytes]:
+    """The bytes of every token id in the content of a rank file."""
+    return {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, content.splitlines())}
+
+
+def decode_ids(ids, tokens: dict[int, bytes]) -> bytes:
+    """The bytes that token ids stand for."""
+    return b"".join(map(tokens.__getitem__, ids))
+
+
 class BytePairs:
     """Encoder and decoder for one vocabulary of byte strings by rank."""
 
     def __init__(self, content: bytes, pattern: str = PATTERN):
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.tokens = read_tokens(content)
+        self.ranks = {token: rank for rank, token in self.tokens.items()}
         self.split = regex.compile(pattern).findall
         self.split_latin = re.compile(LATIN_PATTERN).findall if pattern == PATTERN else self.split
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
@@ -153,10 +163,6 @@ class BytePairs:
             ids += found
         return ids
 
-    def decode(self, ids) -> bytes:
-        """The bytes that token ids stand for."""
-        return b"".join(map(self.tokens.__getitem__, ids))
-
 
 @lru_cache(maxsize=2)
 def _tokenizer(content: bytes) -> BytePairs:
@@ -188,11 +194,11 @@ def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches):
-        tokenizer = _tokenizer(shared.value)
+        tokens = read_tokens(shared.value)
         for batch in batches:
             lists = batch.column(1)
             ids, ends = lists.flatten().to_numpy().tolist(), lists.value_lengths().to_numpy().cumsum().tolist()
-            texts = [tokenizer.decode(ids[start:end]) for start, end in zip([0, *ends], ends)]
+            texts = [decode_ids(ids[start:end], tokens) for start, end in zip([0, *ends], ends)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, decoded binary")
