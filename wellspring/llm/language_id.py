@@ -126,15 +126,19 @@ def train(texts: list[str], labels: list[str], passes: int = 12, seed: int = 7)
 
 
 def fit(docs: DataFrame, rows: int = TRAINING_ROWS) -> ByteNetwork:
-    """Train on at most ``rows`` of ``docs(doc_id, text, lang)``, chosen by a hash of their text.
+    """Train on at most ``rows`` of ``docs(doc_id, text, lang)``, chosen by a hash of id and text.
 
     Only rows with a language and a text with letters count. The start of a
-    text, up to a few thousand characters, is enough to train on.
+    text, up to two thousand characters, is enough to train on. About twice as
+    many rows as needed pass the hash, so that no task sends many to the driver.
     """
-    sample = docs.select(F.substring(F.col("text").cast("string"), 1, 4096).alias("text"),
-                         F.col("lang").cast("string").alias("lang")) \
-                 .where(F.col("lang").isNotNull() & _has_letters(F.col("text"))) \
-                 .orderBy(F.xxhash64("text"), "text", "lang").limit(rows).collect()
+    labelled = docs.where(F.col("lang").isNotNull() & _has_letters(F.col("text").cast("string")))
+    place = F.xxhash64(F.col("doc_id"), F.col("text"))
+    passing = min(1.0, 2 * rows / max(1, docs.where("lang is not null").count()))
+    sample = labelled.where(F.pmod(place, F.lit(1_000_000)) < 1_000_000 * passing) \
+                     .select(F.substring(F.col("text").cast("string"), 1, 2048).alias("text"),
+                             F.col("lang").cast("string").alias("lang"), place.alias("place")) \
+                     .orderBy("place", "text", "lang").limit(rows).collect()
     if not sample:
         raise ValueError("no labelled text to learn languages from")
     return train([r.text for r in sample], [r.lang for r in sample])
