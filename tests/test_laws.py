@@ -1,10 +1,12 @@
 """Laws the jobs promise: exact quotas, replay independence, streaming equals batch."""
 
+import math
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
+from wellspring.operators import numeric
 from wellspring.operators.sampling import repeated_kfold, stratified_kfold, stratified_split
 from wellspring.plans import cleaning, status
 from wellspring.sources.survey import labelled_rows, survey_rows
@@ -46,7 +48,7 @@ def test_stream_scores_equal_batch_and_restart_adds_nothing(spark, small_dir):
     chain = status.StatusChain.fit(labelled_rows(spark, small_dir), "tree")
     run = tempfile.mkdtemp(prefix="stream-test-")
     sink, ckpt = os.path.join(run, "sink"), os.path.join(run, "ckpt")
-    start_scoring(spark, small_dir, chain, sink, ckpt, "waterpoints_scoring.parquet").awaitTermination()
+    start_scoring(spark, f"{small_dir}/waterpoints_scoring.parquet", chain, sink, ckpt).awaitTermination()
     scored = read_sink(spark, sink)
     n_ids = survey_rows(spark, small_dir, "waterpoints_scoring").count()
     assert scored.count() == n_ids == scored.select("id").distinct().count()
@@ -54,7 +56,7 @@ def test_stream_scores_equal_batch_and_restart_adds_nothing(spark, small_dir):
     from wellspring.sources.survey import status_text
     joined = scored.join(batch.select("id", status_text(F.col("prediction")).alias("b")), "id")
     assert joined.where("status_group != b").count() == 0
-    start_scoring(spark, small_dir, chain, sink, ckpt, "waterpoints_scoring.parquet").awaitTermination()
+    start_scoring(spark, f"{small_dir}/waterpoints_scoring.parquet", chain, sink, ckpt).awaitTermination()
     assert read_sink(spark, sink).count() == n_ids
 
 
@@ -64,3 +66,18 @@ def test_smote_reaches_target_count(spark, small_dir):
     counts = {(r["target"], r["synthetic"]): r["count"] for r in out.groupBy("target", "synthetic").count().collect()}
     assert counts[(1, False)] + counts.get((1, True), 0) == counts[(0, False)]
     assert out.where("synthetic AND id IS NOT NULL").count() == 0
+
+
+def test_box_cox_search_leaves_its_first_grid(spark):
+    """A mostly constant column has its greatest likelihood at a power far below the first grid."""
+    df = spark.createDataFrame([(1.0,)] * 500 + [(float(x),) for x in range(2, 40)], "v double")
+    power = numeric.fit_box_cox(df, ["v"], {"v": 1.0})["v"]
+    assert power < -3
+
+    def likelihood(p):
+        logs = [math.log(r.v) for r in df.collect()]
+        y = [(math.exp(p * x) - 1) / p for x in logs]
+        mean = sum(y) / len(y)
+        return (p - 1) * sum(logs) - len(y) / 2 * math.log(sum((v - mean) ** 2 for v in y) / len(y))
+
+    assert likelihood(power) >= max(likelihood(power - 0.01), likelihood(power + 0.01)) - 1e-6

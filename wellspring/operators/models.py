@@ -185,7 +185,7 @@ def apply_minmax(df: DataFrame, params: dict, keep: list[str]) -> DataFrame:
 
 def depth_for_leaves(leaves: int) -> int:
     """Depth of a balanced tree with at most ``leaves`` leaves."""
-    return max(1, int(math.ceil(math.log2(max(leaves, 2)))))
+    return int(math.log2(max(leaves, 2)))
 
 
 def mllib_estimator(name: str, n_rows: int, n_features: int, seed: int = 23, params: dict | None = None):
@@ -207,7 +207,8 @@ def mllib_estimator(name: str, n_rows: int, n_features: int, seed: int = 23, par
                                       seed=seed, **common)
     if name == "extra":
         return RandomForestClassifier(numTrees=p.get("n_estimators", 300), bootstrap=False,
-                                      featureSubsetStrategy="sqrt", maxDepth=min(p.get("max_depth", 20), 30),
+                                      featureSubsetStrategy="sqrt",
+                                      maxDepth=min(p.get("max_depth", 20), depth_for_leaves(p.get("max_leaf_nodes") or 100)),
                                       minInstancesPerNode=p.get("min_samples_leaf", 25), seed=seed, **common)
     if name == "forest":
         mf = p.get("max_features", 70)
@@ -263,7 +264,8 @@ class StatusClassifier:
                 x = apply_minmax(x, self.extra["minmax"], keep)
             return x.select(*keep, self.model.predict(x, n).cast("int").alias("prediction"))
         if self.name == "svm":
-            x = random_fourier_features(x, "features", "features", n, RBF_FEATURES, self.extra["gamma"], 23)
+            x = random_fourier_features(x, "features", "features", n, RBF_FEATURES, self.extra["gamma"],
+                                       self.extra["seed"])
         out = self.model.transform(x)
         return out.select(*keep, F.col("prediction").cast("int").alias("prediction"))
 
@@ -284,7 +286,7 @@ def fit_classifier(name: str, labelled: DataFrame, seed: int = 23, params: dict
         model = CLOSED_FORM[name](data, n, label)
     else:
         if name == "svm":
-            extra["gamma"] = (params or {}).get("gamma", 0.005)
+            extra |= {"gamma": (params or {}).get("gamma", 0.005), "seed": seed}
             x = random_fourier_features(x, "features", "features", n, RBF_FEATURES, extra["gamma"], seed).cache()
         model = mllib_estimator(name, n_rows, n, seed, params).fit(x)
     return StatusClassifier(name, fm, model, extra)

@@ -1,18 +1,18 @@
-"""k-nearest-neighbour join by grid cells with ring expansion.
+"""k-nearest-neighbour join over grid cells that double in size.
 
 Donors are bucketed into square cells over two grid coordinates. Each round
-joins the still-open queries with the donors of the next ring of cells
-around their own cell (an equi-join on the cell key), computes exact
-distances in JVM expressions and keeps the k best per query. A query is
-closed once its k-th distance is at most ``ring * cell``: every unseen donor
-lies outside the searched block of cells and so at least that far away in the
-grid coordinates, and the full distance is never smaller than the grid-plane
-distance. Only candidate pairs from neighbouring cells are formed.
+joins the still-open queries with the donors in the 3 x 3 block of cells around
+them (an equi-join on the cell), computes exact distances in JVM expressions and
+keeps the k best per query. A query is closed once its k-th distance is at most
+one cell: every donor outside the block is at least that far away in the grid
+coordinates, and the full distance is never smaller. For the others the cells
+double, so the number of rounds grows with the logarithm of the extent and the
+last block holds every donor, however far a query lies from them.
 
-Donors sharing one exact grid position are first cut to their k smallest ids
-(the only ones any query can pick, as ties go to the smaller id), using a
-per-key row limit that Spark applies before the shuffle, so a position
-holding a large share of rows does not flood one cell.
+Donors with equal vectors are first cut to their k smallest ids (the only ones
+any query can pick, as ties go to the smaller id), using a per-key row limit
+that Spark applies before the shuffle, so a position holding a large share of
+rows does not flood one cell.
 """
 
 from __future__ import annotations
@@ -31,73 +31,53 @@ def _distance(q: str, d: str) -> Column:
 
 
 def knn_join(queries: DataFrame, donors: DataFrame, k: int = 5, exact: bool = True,
-             cell: float | None = None, max_rounds: int = 200) -> DataFrame:
+             cell: float | None = None) -> DataFrame:
     """(id, rank, neighbour_id, distance) of the k nearest donors of every query.
 
     ``queries`` and ``donors`` hold ``id``, grid coordinates ``gx``, ``gy`` and
     ``vec`` (array<double>, whose distance must be at least the (gx, gy)
     distance). Ties in distance go to the smaller donor id. With
-    ``exact=False`` a query closes once it has k candidates from its 3 x 3
-    block of cells (or any candidate after further rings), which bounds the
-    work at a small loss of recall.
+    ``exact=False`` a query closes once its block of cells holds k donors, which
+    bounds the work at a small loss of recall.
     """
     spark = queries.sparkSession
-    w_point = Window.partitionBy("gx", "gy").orderBy("id")
-    donors = donors.withColumn("__r", F.row_number().over(w_point)).where(F.col("__r") <= k).drop("__r")
-    stats = donors.agg(F.count(F.lit(1)).alias("n"), F.min("gx").alias("x0"), F.max("gx").alias("x1"),
-                       F.min("gy").alias("y0"), F.max("gy").alias("y1")).first()
-    if not stats["n"]:
+    same = Window.partitionBy("vec").orderBy("id")
+    donors = donors.withColumn("__r", F.row_number().over(same)).where(F.col("__r") <= k).drop("__r") \
+                   .select(F.col("id").alias("neighbour_id"), "gx", "gy", F.col("vec").alias("dvec")).checkpoint()
+    bounds = [f(c).alias(f"{n}_{c}") for c in ("gx", "gy") for n, f in (("low", F.min), ("high", F.max))]
+    own, asked = donors.agg(F.count(F.lit(1)).alias("n"), *bounds).first(), queries.agg(*bounds).first()
+    if not own["n"] or asked["low_gx"] is None:
         return spark.createDataFrame([], "id long, rank int, neighbour_id long, distance double")
-    qb = queries.agg(F.min("gx").alias("x0"), F.max("gx").alias("x1"), F.min("gy").alias("y0"),
-                     F.max("gy").alias("y1")).first()
     if cell is None:
-        area = max((stats["x1"] - stats["x0"]) * (stats["y1"] - stats["y0"]), 1e-12)
-        cell = max(math.sqrt(area * 2.0 * k / stats["n"]), 1e-9)
-    span = max(stats["x1"], qb["x1"] or stats["x1"]) - min(stats["x0"], qb["x0"] or stats["x0"])
-    span = max(span, max(stats["y1"], qb["y1"] or stats["y1"]) - min(stats["y0"], qb["y0"] or stats["y0"]))
-    last_ring = int(math.ceil(span / cell)) + 1
+        area = max((own["high_gx"] - own["low_gx"]) * (own["high_gy"] - own["low_gy"]), 1e-12)
+        cell = max(math.sqrt(area * 2.0 * k / own["n"]), 1e-9)
+    extent = max(max(own[f"high_{c}"], asked[f"high_{c}"]) - min(own[f"low_{c}"], asked[f"low_{c}"]) for c in ("gx", "gy"))
 
-    def cellify(df: DataFrame) -> DataFrame:
-        return df.withColumns({"cx": F.floor(F.col("gx") / cell).cast("long"),
-                               "cy": F.floor(F.col("gy") / cell).cast("long")})
+    around = F.explode(F.array(*[F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"))
+                                 for x in (-1, 0, 1) for y in (-1, 0, 1)]))
+    nearest = Window.partitionBy("id").orderBy("distance", "neighbour_id")
+    left, done = queries.select("id", "gx", "gy", "vec").checkpoint(), None
+    while True:
+        at = {c: F.floor(F.col(c) / cell).cast("long") for c in ("gx", "gy")}
+        probes = left.select("id", "vec", *[v.alias(c) for c, v in at.items()], around.alias("step")) \
+                     .select("id", "vec", *[(F.col(c) + F.col(f"step.{c[1]}")).alias(f"cell_{c}") for c in at])
+        cells = donors.select("neighbour_id", "dvec", *[v.alias(f"cell_{c}") for c, v in at.items()])
+        best = probes.join(cells, ["cell_gx", "cell_gy"]) \
+                     .select("id", "neighbour_id", _distance("vec", "dvec").alias("distance")) \
+                     .withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k).checkpoint()
+        if cell >= extent:
+            return best.select(*_OUT) if done is None else done.unionByName(best.select(*_OUT))
+        full = (F.col("rank") == k) & (F.lit(not exact) | (F.col("distance") <= cell))
+        closed = best.where(full).select("id")
+        found = best.join(closed, "id", "left_semi").select(*_OUT)
+        done = (found if done is None else done.unionByName(found)).checkpoint()
+        left = left.join(closed, "id", "left_anti").checkpoint()
+        if left.isEmpty():
+            return done
+        cell *= 2
 
-    d_cells = cellify(donors).select(F.col("cx").alias("dcx"), F.col("cy").alias("dcy"),
-                                     F.col("id").alias("neighbour_id"), F.col("vec").alias("dvec")).cache()
-    open_q = cellify(queries).select("id", "cx", "cy", "vec").checkpoint(eager=True)
-    best = None
-    done = None
-    for ring in range(0, min(last_ring, max_rounds) + 1):
-        if open_q.limit(1).count() == 0:
-            break
-        offsets = [(dx, dy) for dx in range(-ring, ring + 1) for dy in range(-ring, ring + 1)
-                   if max(abs(dx), abs(dy)) == ring]
-        ring_cells = F.explode(F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-                                         for dx, dy in offsets])).alias("o")
-        probes = open_q.select("id", "vec", "cx", "cy", ring_cells)
-        probes = probes.select("id", "vec", (F.col("cx") + F.col("o.dx")).alias("dcx"),
-                               (F.col("cy") + F.col("o.dy")).alias("dcy"))
-        cand = probes.join(d_cells, ["dcx", "dcy"]).select(
-            "id", "neighbour_id", _distance("vec", "dvec").alias("distance"))
-        merged = cand if best is None else best.select("id", "neighbour_id", "distance").unionByName(cand)
-        w = Window.partitionBy("id").orderBy("distance", "neighbour_id")
-        best = merged.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).checkpoint(eager=True)
-        stat = best.groupBy("id").agg(F.count(F.lit(1)).alias("found"), F.max("distance").alias("kth"))
-        if exact:
-            closed_expr = (F.col("found") >= k) & (F.col("kth") <= F.lit(ring * cell))
-        else:
-            closed_expr = ((F.col("found") >= k) & F.lit(ring >= 1)) | ((F.col("found") >= 1) & F.lit(ring >= 2))
-        closed = stat.where(closed_expr).select("id")
-        part = best.join(closed, "id")
-        done = part if done is None else done.unionByName(part)
-        done = done.checkpoint(eager=True)
-        best = best.join(closed, "id", "left_anti").checkpoint(eager=True)
-        open_q = open_q.join(closed, "id", "left_anti").checkpoint(eager=True)
-    # Queries still open have seen every donor within the whole extent.
-    rest = best if best is not None else None
-    out = done if rest is None else (rest if done is None else done.unionByName(rest))
-    if out is None:
-        return spark.createDataFrame([], "id long, rank int, neighbour_id long, distance double")
-    return out.select("id", F.col("rank").cast("int"), "neighbour_id", "distance")
+
+_OUT = ["id", "rank", "neighbour_id", "distance"]
 
 
 def point_table(df: DataFrame, x: str, y: str, extra: list[str] | None = None) -> DataFrame:

@@ -53,15 +53,16 @@ def fit_box_cox(df: DataFrame, columns: list[str], minimums: dict, rounds: int =
     """Maximum-likelihood lambda per column.
 
     The profile log-likelihood (lambda - 1) * sum(ln z) - n/2 * ln var_pop(y) is
-    evaluated for a grid of lambdas in one aggregate pass, then refined on a
-    finer grid around the best value (``rounds`` passes in total). Only the
-    grid scores reach the driver.
+    evaluated for a grid of lambdas in one aggregate pass. While the best value
+    lies on the edge of the grid, the grid moves on; then it is refined around
+    the best value (``rounds`` grids in total). Only the grid scores reach the
+    driver.
     """
     base = df.select(*[F.log(shifted(F.col(c), minimums[c])).alias(c) for c in columns])
     grids = {c: list(LAMBDA_GRID) for c in columns}
     best = {}
-    step = 0.25
-    for _ in range(rounds):
+    steps, left = {c: 0.25 for c in columns}, {c: rounds for c in columns}
+    while any(left.values()):
         aggs = [F.count(c).alias(f"n_{c}") for c in columns] + [F.sum(c).alias(f"s_{c}") for c in columns]
         keys = {}
         for ci, c in enumerate(columns):
@@ -73,7 +74,7 @@ def fit_box_cox(df: DataFrame, columns: list[str], minimums: dict, rounds: int =
         for c in columns:
             n, s = row[f"n_{c}"], row[f"s_{c}"]
             if not n:
-                best[c] = 1.0
+                best[c], left[c] = 1.0, 0
                 continue
             scores = []
             for li, lam in enumerate(grids[c]):
@@ -82,8 +83,10 @@ def fit_box_cox(df: DataFrame, columns: list[str], minimums: dict, rounds: int =
                     continue
                 scores.append(((lam - 1.0) * s - n / 2.0 * math.log(v), lam))
             best[c] = max(scores)[1] if scores else 1.0
-        step /= 10.0
-        grids = {c: [best[c] + step * k for k in range(-10, 11)] for c in columns}
+            if best[c] not in (grids[c][0], grids[c][-1]) or not scores:
+                left[c] = max(0, left[c] - 1)
+                steps[c] /= 10.0
+            grids[c] = [best[c] + steps[c] * k for k in range(-10, 11)]
     return best
 
 

@@ -306,7 +306,7 @@ def score_stream(spark: SparkSession, table_dir: str) -> DataFrame:
     from wellspring.streaming.scoring import read_sink, start_scoring
     chain = StatusChain.fit(_labelled(spark, table_dir))
     run = scratch_path(spark, f"score-stream-{uuid.uuid4().hex}")
-    query = start_scoring(spark, table_dir, chain, os.path.join(run, "sink"), os.path.join(run, "checkpoint"),
-                          "waterpoints_scoring.parquet")
+    query = start_scoring(spark, f"{table_dir}/waterpoints_scoring.parquet", chain, os.path.join(run, "sink"),
+                          os.path.join(run, "checkpoint"))
     query.awaitTermination()
     return read_sink(spark, os.path.join(run, "sink"))
