@@ -75,3 +75,27 @@ def write_scratch(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class ScratchTables:
+    """Written intermediate tables that go together once nothing reads them any more.
+
+    ``write`` works like ``write_scratch``. ``remove`` deletes the tables written
+    through this object and nothing else, so what still reads them must be written first.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._paths: list[str] = []
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        path = scratch_path(self._spark, f"{name}-{uuid.uuid4().hex}")
+        df.write.parquet(path)
+        self._paths.append(path)
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def remove(self) -> None:
+        hadoop = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        while self._paths:
+            path = hadoop(self._paths.pop())
+            path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
