@@ -4,9 +4,9 @@ Learners that MLlib provides run as MLlib estimators on a cached feature
 vector. Naive Bayes variants are closed-form: their parameters are a few
 per-class aggregates and prediction is an arithmetic expression, so they
 run in one pass and score inside whole-stage codegen. Learners MLlib lacks
-are re-aimed: kernel SVM as random Fourier features plus a linear SVM,
-extremely randomised trees as an un-bootstrapped random forest, and the
-XGBoost / LightGBM presets as one-vs-rest gradient-boosted trees.
+are re-aimed: kernel SVM as random Fourier features plus a linear SVM, and
+extremely randomised trees as an un-bootstrapped random forest. The presets with
+leaf limits and penalties are the boosted trees of ``boosting``.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellspring.functions.expressions import numeric_placeholder_to_null
+from wellspring.operators.boosting import BoostedTrees
 from wellspring.operators.numeric import random_fourier_features
 
 CLASSES = [0, 1, 2]
@@ -189,7 +190,7 @@ def depth_for_leaves(leaves: int) -> int:
 
 
 def mllib_estimator(name: str, n_rows: int, n_features: int, seed: int = 23, params: dict | None = None):
-    """The MLlib estimator for a catalogue name (features in 'features', label in 'label')."""
+    """The estimator for a catalogue name (features in 'features', label in 'label')."""
     p = dict(params or {})
     common = {"featuresCol": "features", "labelCol": "label"}
     if name == "logreg":
@@ -221,14 +222,12 @@ def mllib_estimator(name: str, n_rows: int, n_features: int, seed: int = 23, par
                             stepSize=p.get("learning_rate", 0.2), seed=seed)
         return OneVsRest(classifier=gbt, parallelism=3, **common)
     if name == "xgb":
-        gbt = GBTClassifier(maxIter=p.get("n_estimators", 80), stepSize=p.get("learning_rate", 0.075),
-                            maxDepth=depth_for_leaves(p.get("max_leaves", 30)), seed=seed)
-        return OneVsRest(classifier=gbt, parallelism=3, **common)
+        return BoostedTrees(rounds=p.get("n_estimators", 80), rate=p.get("learning_rate", 0.075), l2=1.0,
+                            depth=depth_for_leaves(p.get("max_leaves", 30)))
     if name == "light":
-        depth = min(p.get("max_depth", 20), depth_for_leaves(p.get("num_leaves", 130)), 30)
-        gbt = GBTClassifier(maxIter=p.get("n_estimators", 300), stepSize=p.get("learning_rate", 0.1),
-                            maxDepth=depth, seed=seed)
-        return OneVsRest(classifier=gbt, parallelism=3, **common)
+        return BoostedTrees(rounds=p.get("n_estimators", 300), rate=p.get("learning_rate", 0.1),
+                            l1=p.get("reg_alpha", 0.05), l2=p.get("reg_lambda", 0.05),
+                            depth=min(p.get("max_depth", 20), depth_for_leaves(p.get("num_leaves", 130))))
     if name == "svm":
         c = p.get("C", 50.0)
         return OneVsRest(classifier=LinearSVC(regParam=1.0 / (c * n_rows), standardization=False, maxIter=100),

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellspring.operators import models, pipeline
+from wellspring.operators.boosting import BoostedModel
 from wellspring.operators.sampling import repeated_kfold, stratified_split
 from wellspring.session import scratch_path
 from wellspring.sources.survey import labelled_rows, status_text, survey_rows
@@ -234,7 +235,10 @@ def run_status_job(spark: SparkSession, table_dir: str, out_dir: str, start_stag
         best = next(c for c in candidates if params_text(c) == top["params"])
     train = pipeline.assemble(mat_l, features).withColumn("label", F.col("target").cast("double"))
     model = models.mllib_estimator(model_name, train.count(), len(features), SEED, best).fit(train)
-    model.write().overwrite().save(os.path.join(out_dir, "model"))
+    if isinstance(model, BoostedModel):
+        model.save(spark, os.path.join(out_dir, "model"))
+    else:
+        model.write().overwrite().save(os.path.join(out_dir, "model"))
     pred = model.transform(pipeline.assemble(mat_s, features))
     sub = pred.select("id", status_text(F.col("prediction").cast("int")).alias("status_group"))
     return _write(sub, os.path.join(out_dir, "submission"))
