@@ -50,3 +50,28 @@ def test_redaction(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, at string")
     got = {r.doc_id: r.text for r in redact(docs).collect()}
     assert got == {1: "mail [EMAIL] or [PHONE], é [IP]!", 2: None, 3: "nothing here", None: "no id"}
+
+
+def test_loose_forms_are_found_and_redacted(spark):
+    rng = random.Random(4)
+    number = lambda n: "".join(rng.choices("0123456789", k=n))
+    prose = lambda n: " ".join(rng.choices("they went over a hill and saw some old houses near that river".split(), k=n))
+
+    def card():
+        start = "4" + number(14)
+        whole = next(start + d for d in "0123456789" if luhn(start + d))
+        return " ".join(whole[i:i + 4] for i in range(0, 16, 4))
+
+    strict = [lambda: f"write to {rng.choice(['ann', 'bo.li', 'c_w'])}{number(2)}@mail{number(1)}.example.org",
+              lambda: f"call +44 {number(2)} {number(4)} {number(4)}", lambda: f"card {card()}"]
+    texts = [f"{prose(30)} {strict[i % 3]()} {prose(20)}" for i in range(300)]
+    loose = {"write to bob [at] example.com": "bob [at] example.com", "call 020 7946 0958": "020 7946 0958",
+             "card 4111 1111 1111 1112": "4111 1111 1111 1112"}
+    other = ["on 2019-03-14", "lot 90817263544", "for 12.345.678", "meet [at] noon"]
+    texts += [f"{prose(9)} {x} {prose(9)}" for x in [*loose, *other]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: [s.value for s in r.likely] for r in find_personal_data(docs).collect()}
+    assert [got[300 + i] for i in range(len(loose) + len(other))] == [[x] for x in loose.values()] + [[]] * len(other)
+    redacted = {r.doc_id: r.text for r in redact(docs).collect()}
+    for i, value in enumerate(loose.values(), 300):
+        assert redacted[i] == texts[i].replace(value, "[LIKELY]")

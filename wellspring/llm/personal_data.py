@@ -2,11 +2,13 @@
 
 Broad patterns propose everything that could be an address or a number of a
 person, well-formed or not. Spans in strict formats with valid parts and check
-digits are certain. The trees learn from them, on a bounded sample, how such
-data look and what stands before them, and then judge the remaining candidates:
-addresses written with brackets, phone numbers without a country code, mistyped
-card numbers. The probability from which on a candidate is accepted is set on
-documents that the trees have not seen.
+digits are certain. The remaining candidates are addresses written with
+brackets, phone numbers without a country code and mistyped card numbers, but
+also dates, amounts and serial numbers, and nothing says which is which. So the
+trees learn from a bounded sample of certain spans rewritten into those loose
+forms, against numbers and names made to be none of them, and then judge the
+candidates. The probability from which on a candidate is accepted is set for
+each form on documents that the trees have not seen.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellspring.llm.spans import find_spans, labelled, overlaps
+from wellspring.llm.spans import CONTEXT, find_spans, labelled, overlaps
 from wellspring.session import write_scratch
 
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
@@ -27,8 +29,9 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 CANDIDATES = (r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++(?:@|\x20?[\[(]at[\])]\x20?)[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)*+"
               r"|(?<![A-Za-z0-9+(])[+(]?[0-9](?:[\x20().-]{0,2}[0-9]){6,}+")
 HINTS = r"(?i)(?:phone|tel|call|mobile|fax|mail|contact|write|card|visa|account|address|ip|from)\W*$"
-#: Candidates that the trees learn from at most, and the share of certain ones among those accepted on unseen documents.
-TRAINING_ROWS = 4000
+#: Certain spans of each kind that the trees learn from at most, and the share of rewritten ones among the examples
+#: accepted on unseen documents.
+TRAINING_SPANS = 1000
 PRECISION = 0.98
 KINDS = ("email", "ip", "card", "phone")
 
@@ -62,39 +65,77 @@ def _certain(text: Column) -> dict[str, Column]:
 
 
 def _features(candidates: DataFrame) -> DataFrame:
-    """Format and context of ``span`` as numbers."""
+    """Format and context of ``span`` as numbers, and the ``form`` it may be a loose case of."""
     value, before = F.col("span.value"), F.col("span.before")
     count = lambda pattern: F.regexp_count(value, F.lit(pattern)).cast("double")
+    form = F.when(F.col("letters") > 0, "email").when(F.col("digits") >= 16, "card").otherwise("phone")
     return candidates.select("*", F.length(value).cast("double").alias("size"), count("[0-9]").alias("digits"),
                              count("[A-Za-z]").alias("letters"), count(r"[\x20().-]+").alias("breaks"),
-                             count(r"\.").alias("dots"), count("@").alias("ats"), count(r"^\+").alias("plus"),
-                             count(r"[0-9]{5,}").alias("long_runs"), _luhn(value).cast("double").alias("check"),
+                             count(r"\.").alias("dots"), count(r"(?:@|[\[(]at[\])]\x20?)[A-Za-z0-9-]+\.").alias("hosts"),
+                             count(r"[0-9]{5,}").alias("long_runs"), count(r"(?<![0-9])[0-9]{3,4}(?![0-9])").alias("groups"),
+                             F.coalesce(F.regexp_extract(value, "[0-9]", 0).try_cast("double"), F.lit(-1.0)).alias("first"),
                              before.rlike(HINTS).cast("double").alias("hint"),
-                             before.rlike(r"[0-9]\W*$").cast("double").alias("number_before"))
+                             before.rlike(r"[0-9]\W*$").cast("double").alias("number_before")).withColumn("form", form)
 
 
-FEATURES = ["size", "digits", "letters", "breaks", "dots", "ats", "plus", "long_runs", "check", "hint", "number_before"]
+FEATURES = ["size", "digits", "letters", "breaks", "dots", "hosts", "long_runs", "groups", "first", "hint", "number_before"]
 
 
-def _judge(scored: DataFrame) -> DataFrame:
-    """The candidates (row, span) among the uncertain ones that the trees accept."""
+def _examples(found: DataFrame) -> DataFrame:
+    """(row, label, span) made from certain spans: loose forms of them (1) and what only resembles these (0).
+
+    The former keep what stands before the span, the latter get words from elsewhere in the text.
+    """
+    value, digits = F.col("certain.value"), F.length(_digits(F.col("certain.value")))
+    chance = lambda salt, n: F.pmod(F.xxhash64("row", "certain.start", F.lit(salt)), F.lit(n))
+    any_digits = F.translate(F.sha2(F.concat_ws(" ", "row", "certain.start").cast("binary"), 256), "abcdef", "271828")
+    national = F.regexp_replace(value, r"^\+(?:[0-9]{1,3}[\x20.-]+|[0-9]{2})", "")
+    mistyped = F.concat(F.left(value, F.length(value) - 1),
+                        F.pmod(F.right(value, F.lit(1)).cast("int") + 1 + chance("typo", 9), F.lit(10)).cast("string"))
+    numbers = [F.date_format(F.date_add(F.lit("1950-01-01").cast("date"), chance("day", 36500).cast("int")), "yyyy-MM-dd"),
+               F.translate(F.format_number(1_000_000 + chance("amount", 10 ** 10), 0), ",", "."),
+               F.left(any_digits, digits), F.left(any_digits, digits + 16),
+               F.regexp_replace(F.left(any_digits, 8 + 2 * chance("list", 5).cast("int")), "(..)(?=.)", "$1 ")]
+    made = {"email": ([F.regexp_replace(value, "@", at) for at in (" [at] ", "(at)")],
+                      [F.regexp_replace(value, r"@([A-Za-z0-9-]+).*", f"{at}$1") for at in ("@", " [at] ")]),
+            "phone": ([national, F.concat(F.lit("0"), F.regexp_replace(national, r"^[^0-9]+|(?<=[0-9])\)", ""))], numbers),
+            "card": ([mistyped], numbers)}
+
+    def example(label: int, before: str, text: Column) -> Column:
+        return F.struct(F.lit(float(label)).alias("label"),
+                        F.struct(text.alias("value"), F.col(before).alias("before")).alias("span"))
+
+    parts = []
+    for kind, (loose, other) in made.items():
+        spans = found.select("row", "elsewhere", F.explode(kind).alias("certain")) \
+                     .orderBy(F.xxhash64("row", "certain.start"), "row", "certain.start").limit(TRAINING_SPANS)
+        examples = [example(1, "certain.before", x) for x in loose] + [example(0, "elsewhere", x) for x in other]
+        parts.append(spans.select("row", F.explode(F.array(*examples)).alias("e")).select("row", "e.label", "e.span"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).where(F.col("span.value").rlike(f"^(?:{CANDIDATES})$"))
+
+
+def _judge(candidates: DataFrame, examples: DataFrame) -> DataFrame:
+    """Those of the candidates (row, span) that the trees accept after learning from the examples."""
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    sample = write_scratch(scored.orderBy(F.xxhash64("row", "span.start"), "row", "span.start").limit(TRAINING_ROWS)
-                           .select("row", F.col("certain").cast("double").alias("label"), *FEATURES).coalesce(1), "labelled")
+    sample = write_scratch(_features(examples).select("row", "label", "form", *FEATURES).coalesce(1), "labelled")
     unseen = F.pmod(F.xxhash64("row"), F.lit(4)) == 0
     training = vectors.transform(sample.where(~unseen))
-    nothing = scored.where("false").select("row", "span")
+    nothing = candidates.where("false").select("row", "span")
     if training.select("label").distinct().count() < 2:
         return nothing
     model = GBTClassifier(maxIter=10, maxDepth=4, seed=11, cacheNodeIds=False).fit(training)
     judged = lambda df: model.transform(vectors.transform(df)).withColumn("chance", vector_to_array("probability")[1])
-    limit, right = None, 0
-    tested = judged(sample.where(unseen)).select("chance", "label").orderBy(F.desc("chance")).collect()
-    for n, r in enumerate(tested, 1):
-        right += r.label
-        if right / n >= PRECISION and (n == len(tested) or tested[n].chance < r.chance):
-            limit = r.chance
-    return nothing if limit is None else judged(scored.where("not certain")).where(F.col("chance") >= limit).select("row", "span")
+    tested = judged(sample.where(unseen)).select("form", "chance", "label").orderBy(F.desc("chance")).collect()
+    accepted = F.lit(False)
+    for form in sorted({r.form for r in tested}):
+        own, limit, right = [r for r in tested if r.form == form], None, 0
+        for n, r in enumerate(own, 1):
+            right += r.label
+            if right / n >= PRECISION and (n == len(own) or own[n].chance < r.chance):
+                limit = r.chance
+        if limit is not None:
+            accepted = accepted | ((F.col("form") == form) & (F.col("chance") >= limit))
+    return judged(_features(candidates)).where(accepted).select("row", "span")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -109,12 +150,12 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.monotonically_increasing_id().alias("row"),
                         *[spans.alias(kind) for kind, spans in _certain(text).items()],
-                        find_spans(text, CANDIDATES).alias("candidates"))
+                        find_spans(text, CANDIDATES).alias("candidates"),
+                        F.substring(text, (F.length(text) * F.rand(7)).cast("int") + 1, F.lit(CONTEXT)).alias("elsewhere"))
     found = write_scratch(found, "personal-data")
     known = F.concat(*KINDS)
-    candidates = found.select("row", F.explode(F.transform("candidates", lambda s: F.struct(
-        s.alias("span"), overlaps(s, known).alias("certain")))).alias("c")).select("row", "c.span", "c.certain")
-    likely = _judge(write_scratch(_features(candidates), "candidates")).groupBy("row") \
+    candidates = found.select("row", F.explode(F.filter("candidates", lambda s: ~overlaps(s, known))).alias("span"))
+    likely = _judge(candidates, _examples(found)).groupBy("row") \
         .agg(F.array_sort(F.collect_list("span")).alias("likely"))
     return found.join(likely, "row", "left").select(
         "doc_id", *KINDS, F.coalesce("likely", F.array().cast(found.schema["candidates"].dataType)).alias("likely"))
