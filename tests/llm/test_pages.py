@@ -14,6 +14,22 @@ def test_markup_decides():
     assert lines_of("") == [] and lines_of("<nav>only") == []
 
 
+def test_frames_end_where_html_ends_them():
+    text = lambda html: main_text(lines_of(html), None)
+    story = "<p>A long story that goes on for quite a while.<p>And it ends here."
+    told = "A long story that goes on for quite a while.\n\nAnd it ends here."
+    assert text(f'<article><p class="notice">Cookies{story}</article><article><p>More</article>') == told + "\n\nMore"
+    assert text(f'<article><ul><li class="share">Share<li>x</ul><div><p class="ad">Buy</div>{story}</article>') == "x\n\n" + told
+    assert text(f'<table><tr><td class="menu">Menu<td>{story}<tr><td>x</table>') == told + "\n\nx"
+    assert text(f'<dl><dt class="ad">Buy<dd>{story}</dl>') == told
+
+
+def test_wrapper_with_most_of_the_text_is_no_frame():
+    story = "A long story that goes on for quite a while."
+    page = f'<nav>{story * 3}</nav><div class="layout has-sidebar"><div class="sidebar">Side</div><p>{story}</p></div><p>End'
+    assert main_text(lines_of(page), None) == f"{story}\n\nEnd"
+
+
 def test_common_lines_are_a_longest_subsequence():
     assert common_lines(list("abcbdab"), list("bdcaba")) in ({1, 2, 3, 5}, {1, 3, 5, 6}, {1, 4, 5, 6}, {1, 2, 5, 6}, {3, 4, 5, 6})
     assert common_lines(["x"] * 5, ["x"]) == {0, 1, 2, 3, 4}

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Iterable
 from html import unescape
 from itertools import groupby
 
@@ -33,47 +35,99 @@ FRAME_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*(?<![a-z])(?:
                          r"""consent|cookies?|disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|"""
                          r"""popup|promo|related|share|sharing|sidebar|social|sponsor(?:ed)?|subscribe|toolbar|widget)(?![a-z])""",
                          re.IGNORECASE)
+#: Elements whose end tag may be left out: what a new one of them ends, unless one of the latter lies in between.
+ENDS = {"li": (("li",), ("ul", "ol", "menu")), "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)),
+        "td": (("td", "th"), ("table",)), "th": (("td", "th"), ("table",)), "tr": (("tr",), ("table",)),
+        "tbody": (("tbody", "thead", "tfoot"), ("table",)), "tfoot": (("tbody", "thead", "tfoot"), ("table",))}
+#: These end an open paragraph.
+ENDS |= {name: (("p",), ("table", "td", "th", "button")) for name in
+         "address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form h1 h2 h3 h4 "
+         "h5 h6 header hgroup hr main menu nav ol p pre section table ul".split()}
 OUTSIDE, INSIDE = 0, 1
 
 
 def lines_of(html: str) -> list[tuple[int, str]]:
-    """Text lines of a page that no frame element holds, each with whether it lies inside an article."""
-    lines, parts, at = [], [], 0
-    frame, depth, articles = "", 0, 0
+    """Text lines of a page that no frame element holds, each with whether it lies inside an article.
 
-    def end_line(place: int) -> None:
-        line = " ".join(unescape("".join(parts)).split())
-        parts.clear()
-        if line:
-            lines.append((INSIDE if place else OUTSIDE, line))
+    An element ends with its end tag, with its parent, or where HTML lets the end
+    tag be left out. One that only its class, id or role calls a frame is none if
+    it holds most of the text.
+    """
+    lines, parts, at = [], [], 0
+    #: Open elements as (name, innermost frame or -1, whether in an article), and their places by name.
+    stack: list[tuple[str, int, bool]] = [("", -1, False)]
+    places: defaultdict[str, list[int]] = defaultdict(list)
+    #: Frames as (frame around it or -1, whether by name only).
+    frames: list[tuple[int, bool]] = []
+
+    def innermost(names: Iterable[str]) -> int:
+        return max((places[n][-1] for n in names if places[n]), default=0)
+
+    def end(names: Iterable[str], within: Iterable[str]) -> None:
+        """End the innermost element of these names and all that it holds, unless it lies around one of ``within``."""
+        place = innermost(names)
+        if place > innermost(within):
+            while len(stack) > place:
+                places[stack.pop()[0]].pop()
+
+    def end_line() -> None:
+        if parts:
+            lines.append((INSIDE if stack[-1][2] else OUTSIDE, parts.copy()))
+            parts.clear()
 
     for tag in TAG.finditer(html):
-        if not frame:
-            parts.append(html[at:tag.start()])
+        if tag.start() > at:
+            parts.append((stack[-1][1], html[at:tag.start()]))
         at = tag.end()
         name = (tag[3] or "").lower()
         if not name:
             continue
-        closing = bool(tag[2])
         if name not in INLINE:
-            end_line(articles)
+            end_line()
         elif name == "br":
-            parts.append(" ")
-        if frame and name in ARTICLE and not closing and not articles:
-            frame = ""
-        if frame:
-            if name == frame:
-                depth += -1 if closing else 1
-                frame = frame if depth else ""
-        elif name in ARTICLE:
-            articles = max(0, articles + (-1 if closing else 1))
-        elif not closing and name not in VOID and name not in ("html", "body", "head") and (
-                name in FRAME and not (name == "header" and articles) or tag[4] and FRAME_NAMES.search(tag[4])):
-            frame, depth = name, 1
-    if not frame:
-        parts.append(html[at:])
-    end_line(articles)
-    return lines
+            parts.append((stack[-1][1], " "))
+        if name in ("html", "body", "head"):
+            continue
+        if tag[2]:
+            if places[name]:
+                end((name,), () if name in ARTICLE else ENDS[name][1] if name in ("li", "td", "th", "tr") else ARTICLE)
+            continue
+        if name in ENDS:
+            end(*ENDS[name])
+        if name in VOID:
+            continue
+        _, frame, article = stack[-1]
+        around = frame
+        if name in ARTICLE:
+            frame, article = frame if article else -1, True
+        elif (marked := name in FRAME and not (name == "header" and article)) or tag[4] and FRAME_NAMES.search(tag[4]):
+            frames.append((frame, not marked))
+            frame = len(frames) - 1
+        if name not in INLINE or frame >= 0 or around >= 0:
+            places[name].append(len(stack))
+            stack.append((name, frame, article))
+    parts.append((stack[-1][1], html[at:]))
+    end_line()
+
+    sizes, total = [0] * len(frames), 0
+    for _, pieces in lines:
+        for frame, text in pieces:
+            if frame < 0:
+                total += len(text.strip())
+            else:
+                sizes[frame] += len(text.strip())
+    for i in reversed(range(len(frames))):
+        around, named = frames[i]
+        if named and around >= 0:
+            sizes[around] += sizes[i]
+        elif named:
+            total += sizes[i]
+    dropped: list[bool] = []
+    for (around, named), size in zip(frames, sizes):
+        dropped.append(around >= 0 and dropped[around] or not named or 2 * size <= total)
+    kept = ((place, " ".join(unescape("".join(text for frame, text in pieces if frame < 0 or not dropped[frame])).split()))
+            for place, pieces in lines)
+    return [(place, line) for place, line in kept if line]
 
 
 def common_lines(own: list[str], other: list[str]) -> set[int]:
