@@ -11,41 +11,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellspring.llm import language_id, near_duplicates, packing, personal_data
-from wellspring.session import write_scratch
+from wellspring.session import ROW_KEY, with_row_key, write_scratch
 
 #: Mean probability below which no language is taken as identified; four languages at random have 0.25 each.
 LEAST_LANGUAGE_SCORE = 0.35
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents whose id is not among the rejected ones; written first, so that a short list is not shuffled for."""
-    return docs.join(write_scratch(rejected.select("doc_id"), "rejected"), "doc_id", "left_anti").select(*docs.columns)
+def _by_key(keyed: DataFrame) -> DataFrame:
+    """(doc_id, text) with the row key as the id, as ids may be missing or shared by different texts."""
+    return keyed.select(F.col(ROW_KEY).alias("doc_id"), "text")
+
+
+def _without(keyed: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Rows whose key is not among the rejected doc_id; written first, so that a short list is not shuffled for."""
+    listed = write_scratch(rejected.select(F.col("doc_id").alias(ROW_KEY)), "rejected")
+    return keyed.join(listed, ROW_KEY, "left_anti")
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Drop documents in no recognisable language: nulls, texts without letters, and those no language fits.
 
     Without a single labelled text there is nothing to learn from and only the
-    former two go. Documents without an id stay.
+    former two go.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     if labelled.isEmpty():
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language_id.predict(docs, language_id.fit(labelled))
-    return _without(docs, found.where((F.col("lang_pred") == language_id.UNDETERMINED)
-                                      | (F.col("score") < LEAST_LANGUAGE_SCORE)))
+    keyed = with_row_key(docs)
+    found = language_id.predict(_by_key(keyed), language_id.fit(labelled))
+    return _without(keyed, found.where((F.col("lang_pred") == language_id.UNDETERMINED)
+                                       | (F.col("score") < LEAST_LANGUAGE_SCORE))).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-duplicates, and one row of a repeated id.
+    """Keep the document with the smallest id of every group of near-duplicates; one without an id only if none has any.
 
-    Documents without words or without an id belong to no group and stay.
+    Documents without words belong to no group and stay, and so do different texts that share an id.
     """
-    kept = _without(docs, near_duplicates.near_duplicates(docs).where("not kept"))
-    repeated = write_scratch(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"),
-                             "repeated")
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once.select(*docs.columns))
+    keyed = with_row_key(docs)
+    groups = write_scratch(near_duplicates.near_duplicates(_by_key(keyed)).select(F.col("doc_id").alias(ROW_KEY), "component_id"),
+                           "groups")
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", ROW_KEY)
+    first = groups.join(keyed.select(ROW_KEY, "doc_id"), ROW_KEY).groupBy("component_id").agg(F.min(order).alias("first")) \
+                  .select(F.col(f"first.{ROW_KEY}").alias(ROW_KEY))
+    rejected = groups.join(first, ROW_KEY, "left_anti").select(F.col(ROW_KEY).alias("doc_id"))
+    return _without(keyed, rejected).select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
@@ -68,7 +78,7 @@ STAGES = [
 
 def run(spark: SparkSession, table_dir: str) -> DataFrame:
     """Apply all stages to the documents table; returns the training sequences."""
-    docs = spark.read.parquet(f"{table_dir}/documents.parquet")
+    docs = with_row_key(spark.read.parquet(f"{table_dir}/documents.parquet"))
     for name, stage in STAGES:
         docs = write_scratch(stage(spark, docs, table_dir), name)
     return docs

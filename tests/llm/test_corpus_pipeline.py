@@ -1,5 +1,7 @@
 """The pipeline on a small table, and each stage on odd rows. Addresses are made up for the test."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from conftest import data_dir
 
@@ -25,6 +27,21 @@ def test_stages_on_odd_rows(spark):
         assert stage(spark, docs.limit(0), "").count() == 0, name
 
 
+def test_rows_with_missing_or_shared_ids(spark):
+    texts = {lang: [f"{PROSE[lang]} {i * 7919} " * 3 for i in range(12)] for lang in PROSE}
+    rows = [(i, t, lang) for lang in PROSE for i, t in enumerate(texts[lang])]
+    rows += [(None, texts["en"][0], None), (None, "12 !!", None), (3, "34 !!", None),
+             (None, "ask ann.lee@mail.example.org", "en"), (None, PROSE["fr"] + "no address", "fr")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    told = lambda df: sorted((r.doc_id is None, r.doc_id or 0, r.text) for r in df.collect())
+    expect = lambda kept: sorted((r[0] is None, r[0] or 0, r[1]) for r in kept)
+    assert told(corpus_pipeline.identify_languages(spark, docs, "")) \
+        == expect(r for r in rows if not r[1].endswith("!!"))
+    assert told(corpus_pipeline.drop_near_duplicates(spark, docs, "")) == expect(r for r in rows if r != rows[24])
+    clean = corpus_pipeline.redact_personal_data(spark, docs.withColumn("n_chars", F.length("text").cast("long")), "")
+    assert (True, 0, "ask [EMAIL]") in told(clean) and clean.count() == len(rows)
+
+
 def test_whole_run(spark):
     sequences = corpus_pipeline.run(spark, data_dir("sf0.001")).collect()
     packed = {d for r in sequences for d in r.doc_ids}

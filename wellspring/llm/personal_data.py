@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellspring.llm.spans import CONTEXT, find_spans, labelled, overlaps
-from wellspring.session import write_scratch
+from wellspring.session import ROW_KEY, with_row_key, write_scratch
 
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
@@ -165,9 +165,10 @@ def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with every personal datum in ``text`` replaced by its kind in brackets.
 
     All columns stay; texts without personal data, nulls among them, stay as they
-    are. Needs a doc_id that no two rows share; rows without one are not changed.
+    are. Rows that repeat a doc_id or have none are redacted like all others.
     """
-    found = find_personal_data(docs)
+    keyed = with_row_key(docs)
+    found = find_personal_data(keyed.select(F.col(ROW_KEY).alias("doc_id"), "text"))
 
     def marked(kind: str) -> Column:
         return F.transform(kind, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"),
@@ -187,7 +188,7 @@ def redact(docs: DataFrame) -> DataFrame:
     redacted = F.aggregate("found_spans", F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")),
                            replace, lambda state: F.concat(F.array_join(state["parts"], ""),
                                                            F.substring(text, state["at"] + 1, F.length(text))))
-    joined = docs.join(found, F.col("doc_id").cast("long") == F.col("found_in"), "left")
+    joined = keyed.join(found, F.col(ROW_KEY) == F.col("found_in"), "left")
     return joined.withColumn("text", F.when(F.col("found_spans").isNotNull(), redacted).otherwise(F.col("text"))) \
                  .select(*docs.columns)
 

@@ -7,6 +7,9 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+ROW_KEY = "row_key"
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -77,6 +80,14 @@ def write_scratch(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_key(df: DataFrame) -> DataFrame:
+    """``df`` with a number in ``row_key`` that no two rows share; as it is if it has that column.
+
+    Written first, as a row would otherwise get another number each time it is read.
+    """
+    return df if ROW_KEY in df.columns else write_scratch(df.withColumn(ROW_KEY, F.monotonically_increasing_id()), "keyed")
+
+
 class ScratchTables:
     """Written intermediate tables that go together once nothing reads them any more.
 
