@@ -32,3 +32,18 @@ def test_matches_brute_force(spark, monkeypatch, block_rows):
     assert [(r.query_id, r.rank, r.vec_id) for r in got] == expected
     assert nearest_neighbours(df.limit(0), df.limit(0)).count() == 0
     assert nearest_neighbours(df.limit(3), df.limit(1)).count() == 2
+
+
+@pytest.mark.parametrize("block_rows", [16384, 40])
+def test_repeated_ids_count_once(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", block_rows)
+    vectors = np.concatenate([np.random.default_rng(5).standard_normal((80, 8)), np.ones((10, 8))])
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] * 8 + [(i, (-v).tolist()) for i, v in enumerate(vectors[:40])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = nearest_neighbours(df, df.where("vec_id >= 40 and vec_id % 5 = 0")).orderBy("query_id", "rank").collect()
+    x = vectors / np.sqrt((vectors * vectors).sum(axis=1))[:, None]
+    scores = np.round(x @ x.T, 12)
+    scores[:, :40] = np.abs(scores[:, :40])
+    expected = [(q, n, int(i)) for q in range(40, 90, 5)
+                for n, i in enumerate([i for i in np.lexsort((np.arange(90), -scores[q])) if i != q][:5], 1)]
+    assert [(r.query_id, r.rank, r.vec_id) for r in got] == expected

@@ -69,34 +69,41 @@ def _units(embeddings: pd.Series) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _nearest_in_block(k: int):
-    """A function that finds each query's ``k`` nearest rows of one block."""
+    """A function that finds each query's ``k`` nearest ids of one block; an id with several rows counts by its nearest."""
     def run(rows: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(rows) and len(queries):
+            rows = rows.sort_values("vec_id")
             units, lengths = _units(rows["embedding"])
             vectors, ids = np.stack(rows["embedding"].to_numpy()).astype(np.float64), rows["vec_id"].to_numpy()
+            firsts = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
+            repeated = len(firsts) < len(ids)
             asked, asked_lengths = _units(queries["embedding"])
             asked_ids = queries["vec_id"].to_numpy()
             for start in range(0, len(queries), 256):
                 scores = asked[start:start + 256] @ units.T
                 scores[asked_ids[start:start + 256, None] == ids] = -np.inf
-                least = np.partition(scores, max(0, scores.shape[1] - k), axis=1)[:, max(0, scores.shape[1] - k)]
+                by_id = np.maximum.reduceat(scores, firsts, axis=1) if repeated else scores
+                least = np.partition(by_id, max(0, len(firsts) - k), axis=1)[:, max(0, len(firsts) - k)]
                 for i, (own, limit) in enumerate(zip(scores, least), start):
                     near = np.flatnonzero((own >= limit - MARGIN) & (own > -np.inf))
                     query = asked[i] * asked_lengths[i]
                     exact = (vectors[near] * query).sum(axis=1) / (lengths[near] * asked_lengths[i])
-                    best = np.lexsort((ids[near], -exact))[:k]
+                    best = np.lexsort((ids[near], -exact))
+                    if repeated:
+                        best = best[np.sort(np.unique(ids[near][best], return_index=True)[1])]
+                    best = best[:k]
                     found += [(asked_ids[i], ids[near][b], exact[b]) for b in best]
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
     return run
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` rows of ``vectors(vec_id, embedding)`` with the largest cosine to each row of ``queries``.
+    """The ``k`` ids of ``vectors(vec_id, embedding)`` with the largest cosine to each id of ``queries``.
 
     Returns query_id, rank from 1, vec_id and score, ties to the smaller vec_id;
-    all rows if there are fewer. A vector is never its own neighbour: rows with the
-    query's id are left out. Vectors that are null or zero, hold a null or
+    all ids if there are fewer. Rows that repeat an id count once, by the largest
+    cosine. A vector is never its own neighbour: rows with the query's id are left out. Vectors that are null or zero, hold a null or
     non-finite component, lack an id or differ in size from most take no part.
     """
     sizes = vectors.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").where("n > 0").first()
@@ -115,9 +122,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
                                        F.col("embedding").cast("array<double>").alias("embedding"))
 
     same = Window.partitionBy("embedding").orderBy("vec_id")
-    different = prepared(vectors).withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1).drop("copy")
+    different = prepared(vectors).withColumn("copy", F.dense_rank().over(same)).where(F.col("copy") <= k + 1).drop("copy") \
+                                 .dropDuplicates(["vec_id", "embedding"])
     rows = write_scratch(different.mapInPandas(add_keys, schema), "vectors")
-    asked = write_scratch(prepared(queries).mapInPandas(add_keys, schema), "queries")
+    asked = write_scratch(prepared(queries).dropDuplicates().mapInPandas(add_keys, schema), "queries")
 
     sample = rows.select("keys").orderBy(F.xxhash64("vec_id")).limit(SAMPLE).toPandas()["keys"]
     blocks = int(min(MOST_BLOCKS, max(1, rows.count() // BLOCK_ROWS)))
@@ -144,7 +152,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
 
     def best(found: DataFrame) -> DataFrame:
         order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        return found.dropDuplicates(["query_id", "vec_id"]).withColumn("rank", F.row_number().over(order)) \
+        return found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(order)) \
                     .where(F.col("rank") <= k)
 
     near = write_scratch(best(compare(asked.select("vec_id", "embedding", in_blocks(1).alias("block")))), "near")
