@@ -37,6 +37,13 @@ def test_known_formats_and_random_strings(spark):
     assert find_secrets(docs.limit(0)).count() == 0
 
 
+def test_upper_case_hexadecimal_keys(spark):
+    keys = [hashlib.sha256(bytes([i])).hexdigest().upper() for i in range(40)]
+    docs = spark.createDataFrame([(i, f"words before {k} and after") for i, k in enumerate(keys)], "doc_id long, text string")
+    got = {r.doc_id: [s.value for s in r.random] for r in find_secrets(docs).collect()}
+    assert sum(got[i] == [k] for i, k in enumerate(keys)) >= 34
+
+
 def test_digest_of_places(spark, small_dir):
     rows = document_secrets(spark, small_dir).collect()
     assert any(r.n_hex for r in rows)

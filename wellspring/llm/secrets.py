@@ -33,7 +33,7 @@ ALPHABETS = {16: "0123456789abcdef", 32: "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
 
 def _alphabet(value: Column) -> Column:
     """Size of the alphabet that a run's characters suggest; null for words, names and plain numbers."""
-    return F.when(value.rlike("^[0-9]*[a-f][0-9a-f]*$") & value.rlike("[0-9]"), 16) \
+    return F.when(value.rlike("^[0-9]*[A-Fa-f][0-9A-Fa-f]*$") & value.rlike("[0-9]"), 16) \
             .when(value.rlike("^[A-Z2-7]+$") & value.rlike("[2-7]"), 32) \
             .when(value.rlike("[a-z]") & value.rlike("[A-Z]") & value.rlike("[0-9]"), 64)
 
@@ -41,7 +41,7 @@ def _alphabet(value: Column) -> Column:
 def _scores(candidates: DataFrame) -> DataFrame:
     """Add ``random`` (all tests passed) and ``p`` (how likely ordinary text is as even) to ``value`` and ``size``."""
     letters = F.split(F.translate("value", "-_", "+/"), "")
-    places = F.when(F.col("size") == 16, F.transform(letters, lambda c: F.instr(F.lit(ALPHABETS[16]), c) - 1)) \
+    places = F.when(F.col("size") == 16, F.transform(letters, lambda c: F.instr(F.lit(ALPHABETS[16]), F.lower(c)) - 1)) \
               .when(F.col("size") == 32, F.transform(letters, lambda c: F.instr(F.lit(ALPHABETS[32]), c) - 1)) \
               .otherwise(F.transform(letters, lambda c: F.instr(F.lit(ALPHABETS[64]), c) - 1))
     total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, x: a + x)
