@@ -7,7 +7,7 @@ import sys
 
 import tiktoken
 
-from wellspring.llm.byte_pairs import PATTERN, BytePairs, decode, encode, read_ranks
+from wellspring.llm.byte_pairs import PATTERN, BytePairs, decode, encode, read_ranks, round_trip
 
 RANKS = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
@@ -38,6 +38,6 @@ def test_every_character_splits_alike():
 def test_round_trip_of_rows(spark):
     rows = [(1, None, "x"), (2, "", "x"), (3, "Ünï  \n côdé 漢字", "x"), (3, "Ünï  \n côdé 漢字", "x"), (None, "a b", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string")
-    got = decode(encode(docs, RANKS), RANKS).collect()
-    assert sorted(bytes(r.decoded).decode() for r in got) == sorted(t or "" for _, t, _ in rows)
+    for got in (decode(encode(docs, RANKS), RANKS), round_trip(docs, RANKS)):
+        assert sorted(bytes(r.decoded).decode() for r in got.collect()) == sorted(t or "" for _, t, _ in rows)
     assert decode(encode(docs.limit(0), RANKS), RANKS).count() == 0

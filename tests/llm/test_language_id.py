@@ -3,7 +3,7 @@
 import numpy as np
 from conftest import data_dir
 
-from wellspring.llm.language_id import document_languages, predict, train
+from wellspring.llm.language_id import document_languages, fit, predict, train
 
 
 def test_held_out_accuracy(spark):
@@ -37,3 +37,17 @@ def test_odd_rows(spark):
     got = [(r.doc_id, r.lang_pred) for r in predict(docs, net).collect()]
     assert got[:5] == [(1, "und"), (2, "und"), (3, "und"), (4, "en"), (4, "fr")]
     assert predict(docs.limit(0), net).count() == 0
+
+
+def test_nothing_to_learn_from(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "the dog", None), (2, None, "en"), (3, "12", "en")], "doc_id long, text string, lang string")
+    for name, rows in (("unlabelled", docs), ("empty", docs.limit(0))):
+        rows.write.parquet(str(tmp_path / name / "documents.parquet"))
+        found = document_languages(spark, str(tmp_path / name)).collect()
+        assert {(r.lang_pred, r.score) for r in found} <= {("und", 0.0)} and len(found) == rows.count()
+
+
+def test_rare_languages_are_learnt(spark):
+    rows = [(i, f"the cat and the dog {i} " * 30, "en") for i in range(400)] + [(i, f"le chat et le chien {i} " * 30, "fr") for i in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert fit(docs, rows=40).languages == ["en", "fr"]

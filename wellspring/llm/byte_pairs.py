@@ -27,7 +27,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 LATIN_PATTERN = r"""'(?:s|t|re|ve|m|ll|d)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"""
 BEYOND_LATIN = re.compile("[^\t-\r -~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]")
 #: Pieces, and pairs of neighbours, whose results a task remembers; all others are worked out each time.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 
 def read_ranks(path: str) -> bytes:
@@ -51,11 +51,10 @@ class BytePairs:
 
     def __init__(self, content: bytes, pattern: str = PATTERN):
         self.tokens = read_tokens(content)
-        self.ranks = {token: rank for rank, token in self.tokens.items()}
         self.split = regex.compile(pattern).findall
         self.split_latin = re.compile(LATIN_PATTERN).findall if pattern == PATTERN else self.split
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        self.latin = {token.decode("latin-1"): rank for token, rank in self.ranks.items()}
+        self.latin = {token.decode("latin-1"): rank for rank, token in self.tokens.items()}
         for token in self.latin:
             self.automaton.add_word(token)
         self.longest = max(map(len, self.latin))
@@ -71,7 +70,7 @@ class BytePairs:
         """Find the last merge that makes a token from two earlier ones."""
         token, parts = self.tokens[rank], None
         if len(token) > 1:
-            run = [self.ranks[token[i:i + 1]] for i in range(len(token))]
+            run = [self.latin[character] for character in token.decode("latin-1")]
             while len(run) > 2:
                 best, at = min((self.merged.get(pair, rank), i) for i, pair in enumerate(zip(run, run[1:])))
                 if best >= rank:
@@ -169,13 +168,10 @@ def _tokenizer(content: bytes) -> BytePairs:
     return BytePairs(content)
 
 
-def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
-    """(doc_id, ids) with the token ids of every row's whole text.
-
-    A null or empty text has no ids. Rows that repeat a doc_id or have none are
-    encoded like all others; other columns are ignored.
-    """
+def _encoded(docs: DataFrame, ranks: bytes, decoded: bool) -> DataFrame:
+    """Token ids of every whole text and, if wanted, the bytes that these ids stand for."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    names = ["doc_id", "ids", "decoded"][:2 + decoded]
 
     def run(batches):
         tokenizer = _tokenizer(shared.value)
@@ -183,10 +179,30 @@ def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
             for start in range(0, batch.num_rows, 200):
                 part = batch.slice(start, 200)
                 ids = [tokenizer.encode(text.as_py() or "") for text in part.column(1)]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
+                columns = [part.column(0), pa.array(ids, pa.list_(pa.int32()))]
+                if decoded:
+                    columns.append(pa.array([decode_ids(own, tokenizer.tokens) for own in ids], pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     return docs.select("doc_id", F.col("text").cast("string").alias("text")) \
-               .mapInArrow(run, "doc_id long, ids array<int>")
+               .mapInArrow(run, "doc_id long, ids array<int>" + ", decoded binary" * decoded)
+
+
+def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
+    """(doc_id, ids) with the token ids of every row's whole text.
+
+    A null or empty text has no ids. Rows that repeat a doc_id or have none are
+    encoded like all others; other columns are ignored.
+    """
+    return _encoded(docs, ranks, decoded=False)
+
+
+def round_trip(docs: DataFrame, ranks: bytes) -> DataFrame:
+    """``encode``, with the bytes that the ids stand for in ``decoded``.
+
+    One pass with one tokenizer in a task, where ``decode`` after ``encode`` holds two.
+    """
+    return _encoded(docs, ranks, decoded=True)
 
 
 def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
@@ -207,7 +223,7 @@ def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
 def token_digests(spark: SparkSession, table_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document; return its number of tokens and digests of both results."""
     ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    both = decode(encode(spark.read.parquet(f"{table_dir}/documents.parquet"), ranks), ranks)
+    both = round_trip(spark.read.parquet(f"{table_dir}/documents.parquet"), ranks)
     return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                        F.sha2(F.array_join("ids", " ").cast("binary"), 256).alias("ids_sha256"),
                        F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 WINDOW = 256
@@ -23,6 +23,8 @@ FILTERS = 16
 #: Labelled rows that a network is trained on at most, and windows taken from each.
 TRAINING_ROWS = 3000
 WINDOWS_PER_ROW = 2
+#: Languages that a network can tell apart at most, the most frequent ones.
+MOST_LANGUAGES = 500
 UNDETERMINED = "und"
 
 
@@ -125,32 +127,40 @@ def train(texts: list[str], labels: list[str], passes: int = 12, seed: int = 7)
     return net
 
 
-def fit(docs: DataFrame, rows: int = TRAINING_ROWS) -> ByteNetwork:
-    """Train on at most ``rows`` of ``docs(doc_id, text, lang)``, chosen by a hash of id and text.
+def fit(docs: DataFrame, rows: int = TRAINING_ROWS) -> ByteNetwork | None:
+    """Train on at most ``rows`` of ``docs(doc_id, text, lang)``, as many of each language, chosen by a hash of id and text.
 
-    Only rows with a language and a text with letters count. The start of a
-    text, up to two thousand characters, is enough to train on. About twice as
-    many rows as needed pass the hash, so that no task sends many to the driver.
+    Only rows with a language and a text with letters count; without any there is
+    nothing to learn, and the result is None. Each row gives a few windows from
+    places all over its text. About twice as many rows as needed pass the hash, so
+    that little is ordered and only the windows reach the driver.
     """
-    labelled = docs.where(F.col("lang").isNotNull() & _has_letters(F.col("text").cast("string")))
-    place = F.xxhash64(F.col("doc_id"), F.col("text"))
-    passing = min(1.0, 2 * rows / max(1, docs.where("lang is not null").count()))
-    sample = labelled.where(F.pmod(place, F.lit(1_000_000)) < 1_000_000 * passing) \
-                     .select(F.substring(F.col("text").cast("string"), 1, 2048).alias("text"),
-                             F.col("lang").cast("string").alias("lang"), place.alias("place")) \
-                     .orderBy("place", "text", "lang").limit(rows).collect()
-    if not sample:
-        raise ValueError("no labelled text to learn languages from")
-    return train([r.text for r in sample], [r.lang for r in sample])
+    text, lang = F.col("text").cast("string"), F.col("lang").cast("string")
+    labelled = docs.where(lang.isNotNull() & _has_letters(text))
+    counts = labelled.groupBy(lang.alias("lang")).count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
+    if not counts:
+        return None
+    share = max(1, rows // len(counts))
+    passing = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], min(1_000_000, 2_000_000 * share // r["count"] + 1))])
+    starts = [F.pmod(F.xxhash64(text, F.lit(i)), F.greatest(F.length(text) - WINDOW, F.lit(0)) + 1).cast("int") + 1
+              for i in range(WINDOWS_PER_ROW)]
+    place = F.xxhash64(F.col("doc_id"), text)
+    nearest = Window.partitionBy("lang").orderBy("place", "windows")
+    sample = labelled.where(F.pmod(place, F.lit(1_000_000)) < F.try_element_at(passing, lang)) \
+                     .select(lang.alias("lang"), place.alias("place"),
+                             F.array_distinct(F.array(*[F.substring(text, s, F.lit(WINDOW)) for s in starts])).alias("windows")) \
+                     .withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= share) \
+                     .orderBy("place", "lang", "windows").select("lang", F.explode("windows").alias("text")).collect()
+    return train([r["text"] for r in sample], [r["lang"] for r in sample])
 
 
 def _has_letters(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
-def _predict_rows(ids: pa.Array, texts: pa.Array, letters: list[bool], network: ByteNetwork) -> pa.RecordBatch:
-    """Predict a few rows at once: the mean over each text's windows, weighted by their bytes."""
-    data = [text.as_py().encode("utf-8", "replace") for text, found in zip(texts, letters) if found]
+def _predict_texts(texts: list[str | None], network: ByteNetwork) -> tuple[list[str], list[float]]:
+    """Languages and scores of a few texts at once: the mean over each text's windows, weighted by their bytes."""
+    data = [text.encode("utf-8", "replace") for text in texts if text is not None]
     languages, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
     if data:
         windows = [windows_of(d) for d in data]
@@ -159,30 +169,42 @@ def _predict_rows(ids: pa.Array, texts: pa.Array, letters: list[bool], network:
         weights[ends - 1] -= [len(w) * WINDOW - len(d) for w, d in zip(windows, data)]
         weighted = network.probabilities(np.concatenate(windows)) * weights[:, None]
         mean = np.add.reduceat(weighted, ends - [len(w) for w in windows]) / np.array([[len(d)] for d in data])
-        for row, own in zip(np.flatnonzero(letters), mean):
+        for row, own in zip([i for i, text in enumerate(texts) if text is not None], mean):
             languages[row], scores[row] = network.languages[int(own.argmax())], min(1.0, float(own.max()))
-    return pa.RecordBatch.from_arrays([ids, pa.array(languages, pa.string()), pa.array(scores, pa.float64())],
-                                      ["doc_id", "lang_pred", "score"])
+    return languages, scores
 
 
-def predict(docs: DataFrame, network: ByteNetwork) -> DataFrame:
-    """(doc_id, lang_pred, score) for every row of ``docs(doc_id, text)``, from its whole text.
+def language_of(text: Column, network: ByteNetwork | None) -> Column:
+    """A struct of lang_pred and score for each text, from all of it.
 
-    A text that is null or has no letters gets ``und`` and a score of 0; other
-    texts a language that the network knows and its mean probability. Rows that
-    repeat a doc_id or have none are predicted like all others.
+    A text that is null or has no letters gets ``und`` and a score of 0, other
+    texts a language that the network knows and its mean probability. Without a
+    network every text gets ``und``.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(network)
+    if network is None:
+        return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
 
-    def run(batches):
-        for batch in batches:
-            for start in range(0, batch.num_rows, 200):
-                part = batch.slice(start, 200)
-                yield _predict_rows(part.column(0), part.column(1), part.column(2).to_pylist(), shared.value)
+    @F.arrow_udf("struct<lang_pred string, score double>")
+    def predicted(texts: pa.Array) -> pa.Array:
+        languages, scores = [], []
+        for start in range(0, len(texts), 200):
+            found = _predict_texts(texts.slice(start, 200).to_pylist(), network)
+            languages += found[0]
+            scores += found[1]
+        return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64())],
+                                          ["lang_pred", "score"])
 
-    text = F.col("text").cast("string")
-    return docs.select("doc_id", text.alias("text"), _has_letters(text).alias("letters")) \
-               .mapInArrow(run, "doc_id long, lang_pred string, score double")
+    text = text.cast("string")
+    return predicted(F.when(_has_letters(text), text))
+
+
+def predict(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
+    """(doc_id, lang_pred, score) for every row of ``docs(doc_id, text)``, as ``language_of`` tells them.
+
+    Rows that repeat a doc_id or have none are predicted like all others.
+    """
+    return docs.select("doc_id", language_of(F.col("text"), network).alias("found")) \
+               .select("doc_id", "found.lang_pred", "found.score")
 
 
 def _held_out(doc_id: Column) -> Column:
@@ -191,7 +213,10 @@ def _held_out(doc_id: Column) -> Column:
 
 
 def document_languages(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Predicted language of every document, and whether it was held out from training."""
+    """Predicted language of every document, and whether it was held out from training.
+
+    Without a labelled text outside the held-out third, every language is ``und``.
+    """
     docs = spark.read.parquet(f"{table_dir}/documents.parquet")
     network = fit(docs.where(~_held_out(F.col("doc_id"))))
     found = predict(docs, network)
