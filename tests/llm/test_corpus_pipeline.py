@@ -46,3 +46,17 @@ def test_whole_run(spark):
     sequences = corpus_pipeline.run(spark, data_dir("sf0.001")).collect()
     packed = {d for r in sequences for d in r.doc_ids}
     assert len(packed) > 100 and all(r.used <= r.length for r in sequences)
+
+
+def test_clashing_column_names(spark):
+    """Columns named like those that the stages make for themselves change nothing."""
+    texts = [f"{PROSE[lang]} {i * 7919} " * 3 + "ask ann.lee@mail.example.org" * (i == 5) for lang in PROSE for i in range(10)]
+    names = ["row_key", "found_in", "found_spans", "score", "lang_pred", "component_id", "kept", "row", "likely", "email"]
+    rows = [(i % 15, text, text[3:5], *["same"] * len(names)) for i, text in enumerate([*texts, texts[0]])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, " + ", ".join(f"{n} string" for n in names)) \
+                .withColumn("n_chars", F.length("text").cast("long"))
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, "")
+    kept = docs.collect()
+    assert len(kept) == len(texts) and {r.row_key for r in kept} == {"same"}
+    assert sum(r.text.endswith("ask [EMAIL]") for r in kept) == 2

@@ -23,6 +23,7 @@ FILTERS = 16
 #: Labelled rows that a network is trained on at most, and windows taken from each.
 TRAINING_ROWS = 3000
 WINDOWS_PER_ROW = 2
+LEAST_STEPS = 300
 #: Languages that a network can tell apart at most, the most frequent ones.
 MOST_LANGUAGES = 500
 UNDETERMINED = "und"
@@ -101,7 +102,7 @@ def windows_of(data: bytes) -> np.ndarray:
 
 
 def train(texts: list[str], labels: list[str], passes: int = 12, seed: int = 7) -> ByteNetwork:
-    """Fit a network to labelled texts by Adam on mini-batches of their windows."""
+    """Fit a network to labelled texts by Adam on mini-batches of their windows, in more passes if these are few."""
     rng = np.random.default_rng(seed)
     languages = sorted(set(labels))
     windows, classes = [], []
@@ -116,7 +117,7 @@ def train(texts: list[str], labels: list[str], passes: int = 12, seed: int = 7)
                       [normal(w * EMBEDDING, FILTERS) for w in WIDTHS], [np.zeros(FILTERS, np.float32) for _ in WIDTHS],
                       normal(len(WIDTHS) * FILTERS, len(languages)), np.zeros(len(languages), np.float32), languages)
     mean, square, step = [np.zeros_like(w) for w in net.weights], [np.zeros_like(w) for w in net.weights], 0
-    for _ in range(passes):
+    for _ in range(max(passes, LEAST_STEPS * 64 // len(windows))):
         order = rng.permutation(len(windows))
         for start in range(0, len(order), 64):
             chosen, step = order[start:start + 64], step + 1

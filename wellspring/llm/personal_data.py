@@ -7,20 +7,24 @@ brackets, phone numbers without a country code and mistyped card numbers, but
 also dates, amounts and serial numbers, and nothing says which is which. So the
 trees learn from a bounded sample of certain spans rewritten into those loose
 forms, against numbers and names made to be none of them, and then judge the
-candidates. The probability from which on a candidate is accepted is set for
-each form on documents that the trees have not seen.
+candidates. The score from which on a candidate is accepted is set for each form
+on texts that the trees have not seen.
+
+Fitted trees are few and small, so they are applied as SQL expressions where a
+text is read: no span has to find its way back to its text.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellspring.llm.spans import CONTEXT, find_spans, labelled, overlaps
-from wellspring.session import ROW_KEY, with_row_key, write_scratch
+from wellspring.llm.spans import CONTEXT, find_spans, labelled, let, overlaps, replace_matches
+from wellspring.session import ScratchTables
 
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
@@ -29,8 +33,9 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 CANDIDATES = (r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++(?:@|\x20?[\[(]at[\])]\x20?)[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)*+"
               r"|(?<![A-Za-z0-9+(])[+(]?[0-9](?:[\x20().-]{0,2}[0-9]){6,}+")
 HINTS = r"(?i)(?:phone|tel|call|mobile|fax|mail|contact|write|card|visa|account|address|ip|from)\W*$"
-#: Certain spans of each kind that the trees learn from at most, and the share of rewritten ones among the examples
-#: accepted on unseen documents.
+#: Texts, chosen by their hash, and certain spans of each kind in them that the trees learn from at most; and the share
+#: of rewritten ones among the examples accepted on unseen texts.
+TRAINING_TEXTS = 30_000
 TRAINING_SPANS = 1000
 PRECISION = 0.98
 KINDS = ("email", "ip", "card", "phone")
@@ -51,34 +56,40 @@ def _luhn(value: Column) -> Column:
     return (F.size(digits) > 0) & (F.aggregate(weighed, F.lit(0), lambda total, x: total + x) % 10 == 0)
 
 
+def _small_parts(address: Column) -> Column:
+    """Whether every part of a dotted address is at most 255."""
+    bare = lambda p: F.ltrim(p, F.lit("0"))
+    return F.forall(F.split(address, r"\."), lambda p: (F.length(bare(p)) <= 3)
+                    & (F.coalesce(bare(p).try_cast("int"), F.lit(0)) <= 255))
+
+
+#: Pattern and check of the strict formats, by kind.
+STRICT = {
+    "email": (EMAIL, lambda value: F.lit(True)),
+    "ip": (IP, _small_parts),
+    "card": (CARD, lambda value: F.length(_digits(value)).between(16, 19) & _luhn(value)),
+    "phone": (PHONE, lambda value: F.length(_digits(value)).between(8, 15)),
+}
+
+
 def _certain(text: Column) -> dict[str, Column]:
     """Spans in strict formats, by kind."""
-    part = lambda p: F.length(F.ltrim(p, F.lit("0"))) <= 3
-    fits = lambda p: F.coalesce(F.ltrim(p, F.lit("0")).try_cast("int"), F.lit(0)) <= 255
-    return {
-        "email": find_spans(text, EMAIL),
-        "ip": F.filter(find_spans(text, IP), lambda s: F.forall(F.split(s["value"], r"\."), lambda p: part(p) & fits(p))),
-        "card": F.filter(find_spans(text, CARD),
-                         lambda s: F.length(_digits(s["value"])).between(16, 19) & _luhn(s["value"])),
-        "phone": F.filter(find_spans(text, PHONE), lambda s: F.length(_digits(s["value"])).between(8, 15)),
-    }
-
-
-def _features(candidates: DataFrame) -> DataFrame:
-    """Format and context of ``span`` as numbers, and the ``form`` it may be a loose case of."""
-    value, before = F.col("span.value"), F.col("span.before")
+    return {kind: F.filter(find_spans(text, pattern), lambda s: fits(s["value"])) for kind, (pattern, fits) in STRICT.items()}
+
+
+def _features(value: Column, before: Column) -> dict[str, Column]:
+    """Format and context of a span as numbers."""
     count = lambda pattern: F.regexp_count(value, F.lit(pattern)).cast("double")
-    form = F.when(F.col("letters") > 0, "email").when(F.col("digits") >= 16, "card").otherwise("phone")
-    return candidates.select("*", F.length(value).cast("double").alias("size"), count("[0-9]").alias("digits"),
-                             count("[A-Za-z]").alias("letters"), count(r"[\x20().-]+").alias("breaks"),
-                             count(r"\.").alias("dots"), count(r"(?:@|[\[(]at[\])]\x20?)[A-Za-z0-9-]+\.").alias("hosts"),
-                             count(r"[0-9]{5,}").alias("long_runs"), count(r"(?<![0-9])[0-9]{3,4}(?![0-9])").alias("groups"),
-                             F.coalesce(F.regexp_extract(value, "[0-9]", 0).try_cast("double"), F.lit(-1.0)).alias("first"),
-                             before.rlike(HINTS).cast("double").alias("hint"),
-                             before.rlike(r"[0-9]\W*$").cast("double").alias("number_before")).withColumn("form", form)
+    return {"size": F.length(value).cast("double"), "digits": count("[0-9]"), "letters": count("[A-Za-z]"),
+            "breaks": count(r"[\x20().-]+"), "dots": count(r"\."), "hosts": count(r"(?:@|[\[(]at[\])]\x20?)[A-Za-z0-9-]+\."),
+            "long_runs": count(r"[0-9]{5,}"), "groups": count(r"(?<![0-9])[0-9]{3,4}(?![0-9])"),
+            "first": F.coalesce(F.regexp_extract(value, "[0-9]", 0).try_cast("double"), F.lit(-1.0)),
+            "hint": before.rlike(HINTS).cast("double"), "number_before": before.rlike(r"[0-9]\W*$").cast("double")}
 
 
-FEATURES = ["size", "digits", "letters", "breaks", "dots", "hosts", "long_runs", "groups", "first", "hint", "number_before"]
+def _form(features: Column) -> Column:
+    """What a candidate may be a loose case of."""
+    return F.when(features["letters"] > 0, "email").when(features["digits"] >= 16, "card").otherwise("phone")
 
 
 def _examples(found: DataFrame) -> DataFrame:
@@ -114,28 +125,79 @@ def _examples(found: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2]).where(F.col("span.value").rlike(f"^(?:{CANDIDATES})$"))
 
 
-def _judge(candidates: DataFrame, examples: DataFrame) -> DataFrame:
-    """Those of the candidates (row, span) that the trees accept after learning from the examples."""
-    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    sample = write_scratch(_features(examples).select("row", "label", "form", *FEATURES).coalesce(1), "labelled")
-    unseen = F.pmod(F.xxhash64("row"), F.lit(4)) == 0
-    training = vectors.transform(sample.where(~unseen))
-    nothing = candidates.where("false").select("row", "span")
-    if training.select("label").distinct().count() < 2:
-        return nothing
-    model = GBTClassifier(maxIter=10, maxDepth=4, seed=11, cacheNodeIds=False).fit(training)
-    judged = lambda df: model.transform(vectors.transform(df)).withColumn("chance", vector_to_array("probability")[1])
-    tested = judged(sample.where(unseen)).select("form", "chance", "label").orderBy(F.desc("chance")).collect()
-    accepted = F.lit(False)
-    for form in sorted({r.form for r in tested}):
-        own, limit, right = [r for r in tested if r.form == form], None, 0
+def _tree(node, names: list[str]) -> float | tuple:
+    """A fitted tree's node as (feature, greatest value on the left, left, right), a leaf as its prediction."""
+    if node.getClass().getSimpleName() == "LeafNode":
+        return node.prediction()
+    split = node.split()
+    return names[split.featureIndex()], split.threshold(), _tree(node.leftChild(), names), _tree(node.rightChild(), names)
+
+
+def _response(tree: float | tuple, features: Column) -> Column:
+    """A tree's prediction as an expression over a struct of features."""
+    if not isinstance(tree, tuple):
+        return F.lit(tree)
+    name, greatest, left, right = tree
+    return F.when(features[name] <= greatest, _response(left, features)).otherwise(_response(right, features))
+
+
+@dataclass(frozen=True)
+class LooseForms:
+    """Fitted trees with their weights, and the least accepted score of each form; none accepts nothing."""
+
+    trees: tuple[tuple[float, float | tuple], ...] = ()
+    least: tuple[tuple[str, float], ...] = ()
+
+    def score(self, features: Column) -> Column:
+        return sum((F.lit(weight) * _response(tree, features) for weight, tree in self.trees), F.lit(0.0))
+
+    def accepts(self, value: Column, before: Column) -> Column:
+        """Whether a candidate, with the characters before it, is taken for personal data."""
+        if not self.least:
+            return F.lit(False)
+        limits = F.create_map(*[F.lit(x) for item in self.least for x in item])
+        features = F.struct(*[f.alias(name) for name, f in _features(value, before).items()])
+        return let(features, lambda f: F.coalesce(self.score(f) >= F.try_element_at(limits, _form(f)), F.lit(False)))
+
+
+def learn_loose_forms(docs: DataFrame) -> LooseForms:
+    """Learn to judge candidates from the certain spans in at most about ``TRAINING_TEXTS`` texts of ``docs(text)``.
+
+    Texts, spans and their rewritten forms are chosen by hashes of the text alone,
+    so the same corpus gives the same trees however it is stored.
+    """
+    tables, text = ScratchTables(docs.sparkSession), F.coalesce(F.col("text").cast("string"), F.lit(""))
+    chance = lambda salt: F.pmod(F.xxhash64(text, F.lit(salt)), F.lit(1_000_000)) / 1_000_000
+    found = docs.where(chance("text") < TRAINING_TEXTS / max(1, docs.count())) \
+                .select(F.xxhash64(text).alias("row"), *[spans.alias(kind) for kind, spans in _certain(text).items()],
+                        F.substring(text, (F.length(text) * chance("place")).cast("int") + 1, F.lit(CONTEXT)).alias("elsewhere"))
+    found = tables.write(found.where(F.size(F.concat(*KINDS)) > 0).dropDuplicates(["row"]), "certain-spans")
+    features = _features(F.col("span.value"), F.col("span.before"))
+    sample = _examples(found).select("row", "label", F.struct(*[f.alias(name) for name, f in features.items()]).alias("f"))
+    sample = tables.write(sample.coalesce(1).sortWithinPartitions("row", "label", "f"), "examples")
+    unseen, names = F.pmod(F.col("row"), F.lit(4)) == 0, list(features)
+    training = VectorAssembler(inputCols=names, outputCol="features").transform(sample.where(~unseen).select("label", "f.*"))
+    forms = LooseForms()
+    if training.select("label").distinct().count() == 2:
+        model = GBTClassifier(maxIter=10, maxDepth=4, seed=11, cacheNodeIds=False).fit(training)
+        trees = LooseForms(tuple((weight, _tree(tree._call_java("rootNode"), names))
+                                 for weight, tree in zip(model.treeWeights, model.trees)))
+        tested = sample.where(unseen).select(_form(F.col("f")).alias("form"), trees.score(F.col("f")).alias("score"), "label")
+        forms = LooseForms(trees.trees, _least_scores(tested.orderBy(F.desc("score")).collect()))
+    tables.remove()
+    return forms
+
+
+def _least_scores(tested: list) -> tuple[tuple[str, float], ...]:
+    """For each form the least score from which on enough of the tested examples, highest first, are rewritten ones."""
+    least = {}
+    for form in sorted({r["form"] for r in tested}):
+        own, right = [r for r in tested if r["form"] == form], 0
         for n, r in enumerate(own, 1):
-            right += r.label
-            if right / n >= PRECISION and (n == len(own) or own[n].chance < r.chance):
-                limit = r.chance
-        if limit is not None:
-            accepted = accepted | ((F.col("form") == form) & (F.col("chance") >= limit))
-    return judged(_features(candidates)).where(accepted).select("row", "span")
+            right += r["label"]
+            if right / n >= PRECISION and (n == len(own) or own[n]["score"] < r["score"]):
+                least[form] = r["score"]
+    return tuple(least.items())
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -147,50 +209,30 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     the former). A null text counts as empty and has none. Rows that repeat a
     doc_id or have none are scanned like all others.
     """
+    forms = learn_loose_forms(docs)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.monotonically_increasing_id().alias("row"),
-                        *[spans.alias(kind) for kind, spans in _certain(text).items()],
-                        find_spans(text, CANDIDATES).alias("candidates"),
-                        F.substring(text, (F.length(text) * F.rand(7)).cast("int") + 1, F.lit(CONTEXT)).alias("elsewhere"))
-    found = write_scratch(found, "personal-data")
+    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *[spans.alias(kind) for kind, spans in _certain(text).items()],
+                        F.filter(find_spans(text, CANDIDATES), lambda s: forms.accepts(s["value"], s["before"])).alias("likely"))
     known = F.concat(*KINDS)
-    candidates = found.select("row", F.explode(F.filter("candidates", lambda s: ~overlaps(s, known))).alias("span"))
-    likely = _judge(candidates, _examples(found)).groupBy("row") \
-        .agg(F.array_sort(F.collect_list("span")).alias("likely"))
-    return found.join(likely, "row", "left").select(
-        "doc_id", *KINDS, F.coalesce("likely", F.array().cast(found.schema["candidates"].dataType)).alias("likely"))
+    return found.withColumn("likely", F.filter("likely", lambda s: ~overlaps(s, known)))
 
 
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with every personal datum in ``text`` replaced by its kind in brackets.
 
-    All columns stay; texts without personal data, nulls among them, stay as they
-    are. Rows that repeat a doc_id or have none are redacted like all others.
+    Strict formats go first, longer ones before those they may hold, then what the
+    trees accept of the rest. All columns stay; texts without personal data, nulls
+    among them, stay as they are. Rows that repeat a doc_id or have none are
+    redacted like all others.
     """
-    keyed = with_row_key(docs)
-    found = find_personal_data(keyed.select(F.col(ROW_KEY).alias("doc_id"), "text"))
-
-    def marked(kind: str) -> Column:
-        return F.transform(kind, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"),
-                                                    F.lit(f"[{kind.upper()}]").alias("mark")))
-
-    spans = F.concat(*map(marked, (*KINDS, "likely")))
-    found = found.select(F.col("doc_id").alias("found_in"), F.array_sort(spans).alias("found_spans")) \
-                 .where(F.size("found_spans") > 0)
+    forms = learn_loose_forms(docs)
     text = F.col("text").cast("string")
-
-    def replace(state: Column, span: Column) -> Column:
-        kept = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        mark = F.when(span["start"] >= state["at"], span["mark"]).otherwise("")
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
-                        F.concat(state["parts"], F.array(F.concat(kept, mark))).alias("parts"))
-
-    redacted = F.aggregate("found_spans", F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")),
-                           replace, lambda state: F.concat(F.array_join(state["parts"], ""),
-                                                           F.substring(text, state["at"] + 1, F.length(text))))
-    joined = keyed.join(found, F.col(ROW_KEY) == F.col("found_in"), "left")
-    return joined.withColumn("text", F.when(F.col("found_spans").isNotNull(), redacted).otherwise(F.col("text"))) \
-                 .select(*docs.columns)
+    for kind in ("email", "card", "phone", "ip"):
+        pattern, fits = STRICT[kind]
+        text = let(text, lambda t: replace_matches(t, pattern, lambda value, before: fits(value), f"[{kind.upper()}]"))
+    text = let(text, lambda t: replace_matches(
+        t, CANDIDATES, lambda value, gap: forms.accepts(value, F.right(gap, F.lit(CONTEXT))), "[LIKELY]"))
+    return docs.withColumn("text", text)
 
 
 def document_personal_data(spark: SparkSession, table_dir: str) -> DataFrame:
