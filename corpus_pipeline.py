@@ -11,21 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellspring.llm import language_id, near_duplicates, packing, personal_data
-from wellspring.session import ROW_KEY, with_row_key, write_scratch
+from wellspring.session import ScratchTables, with_row_key
 
-#: Mean probability below which no language is taken as identified; four languages at random have 0.25 each.
-LEAST_LANGUAGE_SCORE = 0.35
-
-
-def _by_key(keyed: DataFrame) -> DataFrame:
-    """(doc_id, text) with the row key as the id, as ids may be missing or shared by different texts."""
-    return keyed.select(F.col(ROW_KEY).alias("doc_id"), "text")
-
-
-def _without(keyed: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Rows whose key is not among the rejected doc_id; written first, so that a short list is not shuffled for."""
-    listed = write_scratch(rejected.select(F.col("doc_id").alias(ROW_KEY)), "rejected")
-    return keyed.join(listed, ROW_KEY, "left_anti")
+#: Share of the way from a random guess to certainty that the score of a text's language has to cover.
+LEAST_CERTAINTY = 0.13
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
@@ -34,28 +23,23 @@ def identify_languages(spark: SparkSession, docs: DataFrame, table_dir: str) ->
     Without a single labelled text there is nothing to learn from and only the
     former two go.
     """
-    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    if labelled.isEmpty():
+    network = language_id.fit(docs)
+    if network is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    keyed = with_row_key(docs)
-    found = language_id.predict(_by_key(keyed), language_id.fit(labelled))
-    return _without(keyed, found.where((F.col("lang_pred") == language_id.UNDETERMINED)
-                                       | (F.col("score") < LEAST_LANGUAGE_SCORE))).select(*docs.columns)
+    found, guess = language_id.language_of(F.col("text"), network), 1 / len(network.languages)
+    return docs.where((found["lang_pred"] != language_id.UNDETERMINED)
+                      & (found["score"] > guess + LEAST_CERTAINTY * (1 - guess) - 1e-6))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-duplicates; one without an id only if none has any.
+    """Keep one document of every group of near-duplicates: the one with the smallest id, or the first row if ids are not unique.
 
     Documents without words belong to no group and stay, and so do different texts that share an id.
     """
-    keyed = with_row_key(docs)
-    groups = write_scratch(near_duplicates.near_duplicates(_by_key(keyed)).select(F.col("doc_id").alias(ROW_KEY), "component_id"),
-                           "groups")
-    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", ROW_KEY)
-    first = groups.join(keyed.select(ROW_KEY, "doc_id"), ROW_KEY).groupBy("component_id").agg(F.min(order).alias("first")) \
-                  .select(F.col(f"first.{ROW_KEY}").alias(ROW_KEY))
-    rejected = groups.join(first, ROW_KEY, "left_anti").select(F.col(ROW_KEY).alias("doc_id"))
-    return _without(keyed, rejected).select(*docs.columns)
+    keyed, key = with_row_key(docs, "doc_id")
+    groups = near_duplicates.near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text"))
+    rejected = groups.where(~F.col("kept")).select(F.col("doc_id").alias(key))
+    return keyed.join(rejected, key, "left_anti").select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
@@ -77,8 +61,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Apply all stages to the documents table; returns the training sequences."""
-    docs = with_row_key(spark.read.parquet(f"{table_dir}/documents.parquet"))
+    """Apply all stages to the documents table; returns the training sequences.
+
+    What a stage has written is removed once the next one has read it.
+    """
+    docs, before = spark.read.parquet(f"{table_dir}/documents.parquet"), None
     for name, stage in STAGES:
-        docs = write_scratch(stage(spark, docs, table_dir), name)
+        tables = ScratchTables(spark)
+        docs = tables.write(stage(spark, docs, table_dir), name)
+        if before:
+            before.remove()
+        before = tables
     return docs

@@ -9,8 +9,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ROW_KEY = "row_key"
-
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -80,12 +78,20 @@ def write_scratch(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def with_row_key(df: DataFrame) -> DataFrame:
-    """``df`` with a number in ``row_key`` that no two rows share; as it is if it has that column.
+def with_row_key(df: DataFrame, id_column: str) -> tuple[DataFrame, str]:
+    """``df`` with a column of numbers that no two rows share, and that column's name.
 
-    Written first, as a row would otherwise get another number each time it is read.
+    That is ``id_column`` itself if no value is missing or repeated. Else rows are
+    numbered under a name that ``df`` does not have yet, and written first, as a row
+    would otherwise get another number each time it is read.
     """
-    return df if ROW_KEY in df.columns else write_scratch(df.withColumn(ROW_KEY, F.monotonically_increasing_id()), "keyed")
+    known = df.agg(F.count("*"), F.count_distinct(id_column)).first()
+    if known[0] == known[1]:
+        return df, id_column
+    taken, name = {c.lower() for c in df.columns}, "row_key"
+    while name in taken:
+        name += "_"
+    return write_scratch(df.withColumn(name, F.monotonically_increasing_id()), "keyed"), name
 
 
 class ScratchTables:
