@@ -38,8 +38,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, table_dir: str) -
     """
     keyed, key = with_row_key(docs, "doc_id")
     groups = near_duplicates.near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text"))
-    rejected = groups.where(~F.col("kept")).select(F.col("doc_id").alias(key))
-    return keyed.join(rejected, key, "left_anti").select(*docs.columns)
+    rejected = groups.where(~F.col("kept")).select(F.col("doc_id").alias("id"))
+    return near_duplicates.without(keyed, key, rejected).select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
