@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from wellspring.functions.expressions import (days_before, numeric_placeholder_to_null, prefix_key,
                                               text_placeholder_to_null)
 from wellspring.operators import association, clean, encoders, numeric
+from wellspring.operators.grid_trees import pair_outputs, tree_values
 
 CATEGORICAL_OUT = ["funder", "installer", "wpt_name", "basin", "subvillage", "region", "region_code",
                    "district_code", "lga", "ward", "scheme_management", "scheme_name", "extraction_type_group",
@@ -27,6 +28,7 @@ CASCADE_KEYS = [["basin", "region", "region_code", "district_code"],
                 ["basin", "region"], ["basin"]]
 CASCADE_COLUMNS = ["funder", "installer", "scheme_management", "scheme_name"]
 MIN_LEVEL_COUNT = 25
+PAIR_BINS = 32
 
 
 def _categorical_base(df: DataFrame) -> DataFrame:
@@ -143,14 +145,23 @@ class NumericCleaner:
 
 @dataclass
 class FeatureBuilder:
-    """Association filter, WoE + mean-target encoding, filter again, assemble."""
+    """Association filter, WoE + mean-target encoding, filter again, outputs of pair trees that beat their parents.
+
+    Pairs are made of the numeric columns and one encoding of each text column.
+    """
 
     threshold: float = 0.1
+    min_gain: float = 0.05
     encoders_used: tuple = ("woe", "mean_target")
     categorical: list = field(default_factory=list)
     numeric_cols: list = field(default_factory=list)
     encoding: encoders.EncodingModel = None
-    features: list = field(default_factory=list)
+    single: list = field(default_factory=list)
+    pairs: list = field(default_factory=list)
+
+    @property
+    def features(self) -> list[str]:
+        return self.single + [p.name for p in self.pairs]
 
     def fit(self, clean_rows: DataFrame, categorical: list[str], numeric_cols: list[str]) -> "FeatureBuilder":
         v = association.cramers_v(clean_rows, categorical + numeric_cols)
@@ -165,9 +176,16 @@ class FeatureBuilder:
         v2 = association.cramers_v(encoded, names)
         r2 = association.pearson_with_target(encoded, names)
         kept2 = {x["column"] for x in association.filter_weak_features(v2, r2, self.threshold).collect() if x["kept"]}
-        self.features = [n for n in names if n in kept2]
+        self.single = [n for n in names if n in kept2]
+        paired = [n for n in self.single if n in self.numeric_cols or n.endswith("_mean_target")]
+        if len(paired) > 1:
+            rows = self._filled(encoded, ["target"]).checkpoint()
+            self.pairs = [p for p in pair_outputs(rows, paired, self.min_gain, PAIR_BINS) if p.kept]
         return self
 
+    def _filled(self, encoded: DataFrame, keep: list[str]) -> DataFrame:
+        return encoded.select("id", *keep, *[F.coalesce(F.col(f"`{n}`"), F.lit(0.0)).alias(n) for n in self.single])
+
     def _encode(self, df: DataFrame, keep: list[str]) -> DataFrame:
         wide = self.encoding.transform_wide(df.select("id", *keep, *self.categorical, *self.numeric_cols))
         return wide.select("id", *keep, *[F.col(f"`{n}`").cast("double").alias(n)
@@ -175,9 +193,11 @@ class FeatureBuilder:
 
     def transform(self, df: DataFrame, keep: list[str] | None = None) -> DataFrame:
         keep = keep or []
-        enc = self._encode(df, keep).select("id", *keep, *[F.coalesce(F.col(f"`{n}`"), F.lit(0.0)).alias(n)
-                                                           for n in self.features])
-        return enc
+        out = self._filled(self._encode(df, keep), keep)
+        if not self.pairs:
+            return out
+        found = out.withColumn("__pairs", tree_values([(p.tree, p.values) for p in self.pairs]))
+        return found.select(*[F.col(f"`{c}`") for c in out.columns], *[F.get("__pairs", F.lit(i)).alias(p.name) for i, p in enumerate(self.pairs)])
 
 
 def assemble(df: DataFrame, features: list[str], output: str = "features") -> DataFrame:
