@@ -43,7 +43,7 @@ def test_trees_match_growth_over_rows(spark):
 
 def test_every_pair_appears(spark, small_dir):
     found = trees.tree_pair_features_fixed(spark, small_dir).collect()
-    names = trees._features(spark, small_dir)[1]
+    names = trees.encoded_features(spark, small_dir)[1]
     assert {(r.parent_a, r.parent_b) for r in found} == set(combinations(names, 2)) and len({r.feature for r in found}) == len(found)
     assert all(r.kept == (r.v is not None and r.v > r.parent_v + 0.05) and 3 <= r.depth <= 7 for r in found)
     written = trees.tree_pair_features(spark, small_dir)

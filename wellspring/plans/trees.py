@@ -18,7 +18,7 @@ DISCRETISED = ["amount_tsh", "gps_height", "population", "construction_year"]
 BIN_CANDIDATES = [(depth, least) for depth in (1, 2, 3) for least in (10, 20, 50)]
 
 
-def _features(spark: SparkSession, table_dir: str) -> tuple[DataFrame, list[str]]:
+def encoded_features(spark: SparkSession, table_dir: str) -> tuple[DataFrame, list[str]]:
     """Labelled rows with the numeric columns and the mean-target encodings, gaps filled with the feature's mean."""
     labelled = labelled_rows(spark, table_dir)
     model = encoders.fit_mean_target(labelled, TEXT_FEATURES)
@@ -34,7 +34,7 @@ def tree_pair_features_fixed(spark: SparkSession, table_dir: str, out_dir: str |
 
     Writes the kept outputs' values for every labelled id as Parquet, to ``out_dir`` or a new scratch folder.
     """
-    rows, names = _features(spark, table_dir)
+    rows, names = encoded_features(spark, table_dir)
     found = pair_outputs(rows, names)
     kept = [f for f in found if f.kept]
     values = tree_values([(f.tree, f.values) for f in kept]) if kept else F.array().cast("array<double>")
