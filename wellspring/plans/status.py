@@ -13,16 +13,19 @@ from __future__ import annotations
 import json
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.classification import OneVsRestModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wellspring.operators import models, pipeline
 from wellspring.operators.boosting import BoostedModel
 from wellspring.operators.sampling import repeated_kfold, stratified_split
-from wellspring.session import scratch_path
+from wellspring.operators.saved_chain import load_parts, save_parts
+from wellspring.session import scratch_path, write_scratch
 from wellspring.sources.survey import labelled_rows, status_text, survey_rows
 
 SEED = 23
@@ -84,6 +87,16 @@ class StatusChain:
         out = self.model.transform(x)
         return out.select("id", *keep, F.col("prediction").cast("int").alias("prediction"))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the whole fitted chain to a new folder."""
+        save_parts(spark, path, self.clean.categorical, self.clean.numeric, self.features, self.model, self.model_name)
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> "StatusChain":
+        """A saved chain, ready to predict; reads nothing but the folder it was saved to."""
+        categorical, numeric, features, model, name = load_parts(spark, path)
+        return StatusChain(CleanModel(categorical, numeric), features, model, name)
+
     def importances(self) -> list[tuple[str, float]]:
         m = self.model
         vecs = []
@@ -113,6 +126,46 @@ def status_submission(spark: SparkSession, table_dir: str) -> DataFrame:
     return run_status_job(spark, table_dir, out_dir)
 
 
+def saved_chain_replay(spark: SparkSession, table_dir: str, chain_dir: str | None = None) -> DataFrame:
+    """Every scoring point's status by the chain as fitted, and by a copy of it saved to a new folder and loaded again."""
+    chain_dir = chain_dir or scratch_path(spark, f"status-chain-{uuid.uuid4().hex}")
+    chain, points = StatusChain.fit(_labelled(spark, table_dir)), survey_rows(spark, table_dir, "waterpoints_scoring")
+    chain.save(spark, chain_dir)
+    fitted = write_scratch(chain.predict(points).select("id", status_text(F.col("prediction")).alias("fitted_status")), "fitted")
+    del chain
+    loaded = StatusChain.load(spark, chain_dir).predict(points)
+    return fitted.join(loaded.select("id", status_text(F.col("prediction")).alias("loaded_status")), "id")
+
+
+def out_of_fold_status(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every labelled point's status as predicted by a whole chain that was fitted without the point's fold.
+
+    Writes the accuracy of each fold, with their mean and spread, as Parquet to ``out_dir`` or a new scratch folder.
+    """
+    labelled = _labelled(spark, table_dir)
+    found = out_of_fold(labelled.join(repeated_kfold(labelled.select("id"), 5, 1, SEED).select("id", "fold"), "id"))
+    by_fold = found.groupBy("fold").agg(F.count("*").alias("rows"), F.avg((F.col("prediction") == F.col("target")).cast("double")).alias("accuracy"))
+    over_all = Window.partitionBy()
+    by_fold.select("*", F.avg("accuracy").over(over_all).alias("mean"), F.stddev_pop("accuracy").over(over_all).alias("spread")) \
+        .write.parquet(os.path.join(out_dir or scratch_path(spark, f"out-of-fold-{uuid.uuid4().hex}"), "accuracy"))
+    return found
+
+
+def out_of_fold(rows: DataFrame, model_name: str = DEFAULT_MODEL) -> DataFrame:
+    """(id, fold, target, prediction) for labelled ``rows`` with a ``fold``; nothing of a fold takes part in its own fit."""
+    rows = write_scratch(rows, "folds")
+
+    def predict(fold: int) -> DataFrame:
+        chain = StatusChain.fit(rows.where(F.col("fold") != fold), model_name)
+        found = chain.predict(rows.where(F.col("fold") == fold), ["fold", "target"])
+        return write_scratch(found.select("id", F.col("fold").cast("int"), F.col("target").cast("int"), "prediction"), "predicted")
+
+    folds = sorted(r["fold"] for r in rows.select("fold").distinct().collect())
+    # The fits are independent chains of small jobs; side by side they keep the cluster busy.
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return reduce(DataFrame.unionByName, pool.map(predict, folds))
+
+
 def accuracy(spark: SparkSession, table_dir: str) -> DataFrame:
     """Train and test accuracy of the chain fitted on the stratified training split."""
     split = _split(spark, table_dir)
@@ -166,7 +219,6 @@ def cross_validate(matrix: DataFrame, features: list[str], model_name: str, cand
     spark = matrix.sparkSession
     fold_tab = repeated_kfold(matrix.select("id"), folds, repeats, seed)
     data = pipeline.assemble(matrix, features).withColumn("label", F.col("target").cast("double"))
-    from concurrent.futures import ThreadPoolExecutor
 
     def fold_score(assigned: DataFrame, params: dict, f: int) -> float:
         train = assigned.where(F.col("fold") != f)
