@@ -142,8 +142,11 @@ def out_of_fold_status(spark: SparkSession, table_dir: str, out_dir: str | None
 
     Writes the accuracy of each fold, with their mean and spread, as Parquet to ``out_dir`` or a new scratch folder.
     """
-    labelled = _labelled(spark, table_dir)
-    found = out_of_fold(labelled.join(repeated_kfold(labelled.select("id"), 5, 1, SEED).select("id", "fold"), "id"))
+    labelled, folds = _labelled(spark, table_dir), 5
+    rows = write_scratch(labelled.join(repeated_kfold(labelled.select("id"), folds, 1, SEED).select("id", "fold"), "id"), "folds")
+    # The fits are independent chains of small jobs; side by side they keep the cluster busy.
+    with ThreadPoolExecutor(max_workers=folds) as pool:
+        found = reduce(DataFrame.unionByName, pool.map(lambda fold: predict_fold(rows, fold), range(folds)))
     by_fold = found.groupBy("fold").agg(F.count("*").alias("rows"), F.avg((F.col("prediction") == F.col("target")).cast("double")).alias("accuracy"))
     over_all = Window.partitionBy()
     by_fold.select("*", F.avg("accuracy").over(over_all).alias("mean"), F.stddev_pop("accuracy").over(over_all).alias("spread")) \
@@ -151,19 +154,11 @@ def out_of_fold_status(spark: SparkSession, table_dir: str, out_dir: str | None
     return found
 
 
-def out_of_fold(rows: DataFrame, model_name: str = DEFAULT_MODEL) -> DataFrame:
-    """(id, fold, target, prediction) for labelled ``rows`` with a ``fold``; nothing of a fold takes part in its own fit."""
-    rows = write_scratch(rows, "folds")
-
-    def predict(fold: int) -> DataFrame:
-        chain = StatusChain.fit(rows.where(F.col("fold") != fold), model_name)
-        found = chain.predict(rows.where(F.col("fold") == fold), ["fold", "target"])
-        return write_scratch(found.select("id", F.col("fold").cast("int"), F.col("target").cast("int"), "prediction"), "predicted")
-
-    folds = sorted(r["fold"] for r in rows.select("fold").distinct().collect())
-    # The fits are independent chains of small jobs; side by side they keep the cluster busy.
-    with ThreadPoolExecutor(max_workers=5) as pool:
-        return reduce(DataFrame.unionByName, pool.map(predict, folds))
+def predict_fold(rows: DataFrame, fold: int, model_name: str = DEFAULT_MODEL) -> DataFrame:
+    """(id, fold, target, prediction) for one fold of labelled ``rows``, by a chain fitted on the others."""
+    chain = StatusChain.fit(rows.where(F.col("fold") != fold), model_name)
+    found = chain.predict(rows.where(F.col("fold") == fold), ["fold", "target"])
+    return write_scratch(found.select("id", F.col("fold").cast("int"), F.col("target").cast("int"), "prediction"), "predicted")
 
 
 def accuracy(spark: SparkSession, table_dir: str) -> DataFrame:
