@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from wellspring.operators.association import cramers_v
-from wellspring.operators.grid_trees import fit_trees, tree_values
+from wellspring.operators.grid_trees import fit_trees, pair_outputs, tree_values, triple_outputs
 from wellspring.plans import trees
 
 
@@ -16,7 +16,7 @@ def naive_tree(rows, depth, least):
     classes = [sum(r[-1] == c for r in rows) for c in range(3)]
     best, parts = -1.0, None
     if depth and sum(c > 0 for c in classes) > 1:
-        for axis in (0, 1):
+        for axis in range(len(rows[0]) - 1):
             for cut in sorted({r[axis] for r in rows})[:-1]:
                 halves = [r for r in rows if r[axis] <= cut], [r for r in rows if r[axis] > cut]
                 if min(map(len, halves)) >= least:
@@ -41,6 +41,25 @@ def test_trees_match_growth_over_rows(spark):
     assert cramers_v(scored, ["p1"]).first()["v"] == pytest.approx(tree.association(shares))
 
 
+def test_a_triple_has_to_beat_its_pairs(spark):
+    """Made-up points: the class is the parity of three columns, which no two of them tell; a fourth one is noise."""
+    rng = random.Random(8)
+    rows = [(i, *[float(rng.randint(0, 3)) for _ in range(4)]) for i in range(12000)]
+    rows = [(i, 2 * (((a > 1) + (b > 1) + (c > 1)) % 2), a, b, c, d) for i, a, b, c, d in rows]
+    df = spark.createDataFrame(rows, "id long, target int, a double, b double, c double, d double")
+    [tree] = fit_trees(df, [("a", "b", "c")], [(3, 5)])
+    assert sorted(map(tuple, tree.counts.tolist())) == sorted(naive_tree([(*r[2:5], r[1]) for r in rows], 3, 5))
+    pairs = pair_outputs(df, ["a", "b", "c", "d"])
+    found = triple_outputs(df, ["a", "b", "c", "d"], pairs)
+    assert {f.tree.features for f in found if f.kept} == {("a", "b", "c")}
+    best = next(f for f in found if f.kept and f.output == "class")
+    strongest = {p.tree.features: max(p.v or 0.0, p.parent_v) for p in pairs if p.output == "class"}
+    assert best.parent_v == max(strongest[pair] for pair in combinations("abc", 2)) < 0.2 and best.v > 0.9
+    wrong = df.withColumn("class", tree_values([(best.tree, best.values)])[0]).where("class <> target").count()
+    assert wrong < 120
+    assert triple_outputs(df, ["a", "b", "c", "d"], pairs, min_gain=1.0) == []
+
+
 def test_every_pair_appears(spark, small_dir):
     found = trees.tree_pair_features_fixed(spark, small_dir).collect()
     names = trees.encoded_features(spark, small_dir)[1]

@@ -1,4 +1,4 @@
-"""Features made by small classification trees: pairs of columns, and single columns cut into bins."""
+"""Features made by small classification trees: pairs and triples of columns, and single columns cut into bins."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellspring.operators import encoders
-from wellspring.operators.grid_trees import GridTree, fit_trees, pair_outputs, tree_values
+from wellspring.operators.grid_trees import GridTree, PairOutput, fit_trees, pair_outputs, tree_values, triple_outputs
 from wellspring.session import scratch_path, write_scratch
 from wellspring.sources.survey import NUMERIC, TEXT_FEATURES, labelled_rows
 
@@ -29,6 +29,14 @@ def encoded_features(spark: SparkSession, table_dir: str) -> tuple[DataFrame, li
     return wide.fillna({n: means[n] for n in names if means[n] is not None}), sorted(names)
 
 
+def kept_values(rows: DataFrame, found: list[PairOutput]) -> DataFrame:
+    """(id, feature, value) of those outputs that say more about the class than what they are made of."""
+    kept = [f for f in found if f.kept]
+    values = tree_values([(f.tree, f.values) for f in kept]) if kept else F.array().cast("array<double>")
+    labels = F.lit([f.name for f in kept]) if kept else F.array().cast("array<string>")
+    return rows.select("id", F.map_from_arrays(labels, values).alias("features")).select("id", F.explode("features").alias("feature", "value"))
+
+
 def tree_pair_features_fixed(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
     """How strongly the outputs of each feature pair's tree relate to status, against the pair's own features.
 
@@ -36,11 +44,7 @@ def tree_pair_features_fixed(spark: SparkSession, table_dir: str, out_dir: str |
     """
     rows, names = encoded_features(spark, table_dir)
     found = pair_outputs(rows, names)
-    kept = [f for f in found if f.kept]
-    values = tree_values([(f.tree, f.values) for f in kept]) if kept else F.array().cast("array<double>")
-    labels = F.lit([f.name for f in kept]) if kept else F.array().cast("array<string>")
-    rows.select("id", F.map_from_arrays(labels, values).alias("features")).select("id", F.explode("features").alias("feature", "value")) \
-        .write.parquet(os.path.join(out_dir or scratch_path(spark, f"pair-features-{uuid.uuid4().hex}"), "kept"))
+    kept_values(rows, found).write.parquet(os.path.join(out_dir or scratch_path(spark, f"pair-features-{uuid.uuid4().hex}"), "kept"))
     return spark.createDataFrame([(f.name, *f.tree.features, f.output, f.tree.depth, f.v, f.parent_v, f.kept) for f in found],
                                  "feature string, parent_a string, parent_b string, output string, depth int, v double, "
                                  "parent_v double, kept boolean")
@@ -53,6 +57,15 @@ def tree_pair_features(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.schema("id long, feature string, value double").parquet(os.path.join(folder, "kept"))
 
 
+def tree_triple_features(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The kept outputs of trees on three columns for every labelled id, as (id, feature, value).
+
+    An output is kept if it says more about the status than each of its columns and each tree on two of them.
+    """
+    rows, names = encoded_features(spark, table_dir)
+    return kept_values(rows, triple_outputs(rows, names, pair_outputs(rows, names)))
+
+
 def leaf_shares(tree: GridTree, target: int = 1) -> np.ndarray:
     """Each leaf's share of a class, where leaves from the first to the last with one share count as a single leaf."""
     order, counts = np.argsort(tree.boxes[:, 0]), tree.counts
