@@ -24,3 +24,16 @@ def test_matches_plain_search(spark):
         quoted = {label for sentence, (label, _) in SENTENCES.items() if sentence in " ".join(words)}
         assert quoted <= set(r.labels.split(",")) and 0 <= r.score <= 1
     assert scan_licences(docs.limit(0)).count() == 0
+
+
+def test_versions_and_changed_words(spark):
+    """Made-up notices: the version decides the label, a changed word does no harm, and scattered licence words are no licence."""
+    notice = "under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License"
+    texts = {notice.format("", 3): {"gpl", "gpl-3"}, notice.format("", 2): {"gpl", "gpl-2"}, notice.format("Lesser ", 3): {"lgpl"},
+             notice.format("Affero ", 3).replace("terms", "conditions"): {"agpl"},
+             "Neither the name of Example nor the names of its contributors may be used to endorse or promote products": set(),
+             "Neither the name of the author holder nor the names of its contributors may be used to endorse or promote products": {"bsd-3"},
+             "contributors endorse it, and others promote the products of a foundation": set()}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: set(filter(None, r.labels.split(","))) for r in scan_licences(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == list(texts.values())

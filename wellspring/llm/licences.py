@@ -3,13 +3,13 @@
 Each licence is known by a few phrases. How many documents hold each of their
 words is counted over the whole input, and the rarest words of a phrase become
 its anchors. An anchor found in a document proposes where the phrase would
-start; anchors that agree on a start are checked word by word around it. So
+start. Where two different anchors of a sentence agree on a start, its words are
+checked one by one, and its key phrase has to stand there. So
 texts without rare licence words are read once and never compared.
 """
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
 
@@ -35,6 +35,16 @@ SENTENCES = {
         "gpl", "free software you can redistribute it"),
     "redistribution and use in source and binary forms with or without modification are permitted": (
         "bsd", "redistribution and use in source and binary forms"),
+    "under the terms of the gnu general public license as published by the free software foundation either version 2 of the license": (
+        "gpl-2", "gnu general public license as published by the free software foundation either version 2"),
+    "under the terms of the gnu general public license as published by the free software foundation either version 3 of the license": (
+        "gpl-3", "gnu general public license as published by the free software foundation either version 3"),
+    "under the terms of the gnu lesser general public license as published by the free software foundation": (
+        "lgpl", "gnu lesser general public license"),
+    "under the terms of the gnu affero general public license as published by the free software foundation": (
+        "agpl", "gnu affero general public license"),
+    "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products": (
+        "bsd-3", "may be used to endorse or promote products"),
     "this source code form is subject to the terms of the mozilla public license": ("mpl", "mozilla public license"),
     "this is free and unencumbered software released into the public domain": (
         "unlicense", "unencumbered software released into the public domain"),
@@ -42,6 +52,8 @@ SENTENCES = {
 }
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 ANCHORS = 3
+#: Different anchors of a sentence that have to agree on where it starts.
+AGREEING = 2
 #: Share of a sentence's words that must stand at their places.
 LEAST_SCORE = 0.7
 
@@ -95,20 +107,21 @@ class LicenceIndex:
                 if word in rarest:
                     self.postings.setdefault(word, []).append((number, place))
         self.anchors = _pattern(self.postings)
-        self.weight = {w: 1 / math.log(2 + counts.get(w, 0)) for w in self.postings}
 
     def scan(self, data: bytes) -> tuple[list[tuple[int, str]], set[str], float]:
         """Places and labels of naming phrases, labels of sentences, and the best share of words in place."""
         if not self.anchors.search(data):
             return [], set(), 0.0
         words = WORD.findall(data)
-        votes: Counter = Counter()
+        votes: dict[tuple[int, int], set[bytes]] = {}
         for at, word in enumerate(words):
             for number, place in self.postings.get(word, ()):
-                votes[number, at - place] += self.weight[word]
+                votes.setdefault((number, at - place), set()).add(word)
         named, labels, score = [], set(), 0.0
         for (number, start), agreed in votes.items():
             template, label, key, naming = self.templates[number]
+            if not naming and len(agreed) < AGREEING:
+                continue
             if naming:
                 if start >= 0 and words[start:start + len(template)] == template:
                     named.append((start, label))

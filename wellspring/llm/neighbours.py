@@ -79,7 +79,7 @@ def _nearest_in_block(k: int):
             firsts = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
             repeated = len(firsts) < len(ids)
             asked, asked_lengths = _units(queries["embedding"])
-            asked_ids = queries["vec_id"].to_numpy()
+            asked_ids, originals = queries["vec_id"].to_numpy(), np.stack(queries["embedding"].to_numpy()).astype(np.float64)
             for start in range(0, len(queries), 256):
                 scores = asked[start:start + 256] @ units.T
                 scores[asked_ids[start:start + 256, None] == ids] = -np.inf
@@ -87,8 +87,7 @@ def _nearest_in_block(k: int):
                 least = np.partition(by_id, max(0, len(firsts) - k), axis=1)[:, max(0, len(firsts) - k)]
                 for i, (own, limit) in enumerate(zip(scores, least), start):
                     near = np.flatnonzero((own >= limit - MARGIN) & (own > -np.inf))
-                    query = asked[i] * asked_lengths[i]
-                    exact = (vectors[near] * query).sum(axis=1) / (lengths[near] * asked_lengths[i])
+                    exact = (vectors[near] * originals[i]).sum(axis=1) / (lengths[near] * asked_lengths[i])
                     best = np.lexsort((ids[near], -exact))
                     if repeated:
                         best = best[np.sort(np.unique(ids[near][best], return_index=True)[1])]
