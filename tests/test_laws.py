@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from wellspring.operators import numeric
+from wellspring.operators import numeric, oversample
 from wellspring.operators.sampling import repeated_kfold, stratified_kfold, stratified_split
 from wellspring.plans import cleaning, status
 from wellspring.sources.survey import labelled_rows, survey_rows
@@ -81,3 +81,14 @@ def test_box_cox_search_leaves_its_first_grid(spark):
         return (p - 1) * sum(logs) - len(y) / 2 * math.log(sum((v - mean) ** 2 for v in y) / len(y))
 
     assert likelihood(power) >= max(likelihood(power - 0.01), likelihood(power + 0.01)) - 1e-6
+
+
+def test_smote_where_rows_differ_in_the_last_features_only(spark):
+    rows = [(i, 1 if i < 60 else 0, 5.0, 5.0, float(i * i % 61)) for i in range(150)]
+    out = oversample.smote(spark.createDataFrame(rows, "id long, target int, a double, b double, c double"), ["a", "b", "c"], "target", 1, 90)
+    known = sorted(r[4] for r in rows if r[1] == 1)
+    new = [r["c"] for r in out.where("synthetic").collect()]
+    assert len(new) == 30
+    for c in new:
+        assert any(min(x, y) <= c <= max(x, y) for i, x in enumerate(known)
+                   for y in sorted(known[:i] + known[i + 1:], key=lambda v: abs(v - x))[:5])

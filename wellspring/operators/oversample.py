@@ -1,7 +1,7 @@
 """SMOTE oversampling of one class to an absolute row count.
 
-Neighbours come from the grid-ring nearest-neighbour join within the class
-(each row's own point excluded). The number of synthetic rows per original
+Neighbours come from the exact search over boxes of all features within the
+class (each row's own point excluded). The number of synthetic rows per original
 row is fixed by a seeded hash rank, the chosen neighbour and the
 interpolation weight by seeded hashes, so the output does not depend on
 partitioning or row order.
@@ -12,22 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellspring.operators.neighbours import knn_join
+from wellspring.operators.nearest import nearest
 from wellspring.operators.sampling import rank_buckets, row_hash
 
 
 def smote(df: DataFrame, features: list[str], label: str, grow_class: int, target_count: int,
-          k: int = 5, seed: int = 23, grid: tuple[str, str] | None = None) -> DataFrame:
+          k: int = 5, seed: int = 23) -> DataFrame:
     """Original rows (synthetic false) plus new rows of ``grow_class`` (synthetic true, id null)."""
     minority = df.where(F.col(label) == grow_class)
     n = minority.count()
     if target_count < n:
         raise ValueError(f"target count {target_count} is below the current {n} rows")
     extra = target_count - n
-    gx, gy = grid or (features[0], features[1])
-    pts = minority.select("id", F.col(gx).cast("double").alias("gx"), F.col(gy).cast("double").alias("gy"),
-                          F.array(*[F.col(c).cast("double") for c in features]).alias("vec"))
-    near = knn_join(pts, pts, k + 1).where(F.col("neighbour_id") != F.col("id"))
+    pts = minority.select("id", F.lit(0).alias("space"), F.array(*[F.col(c).cast("double") for c in features]).alias("vec"))
+    near = nearest(pts, pts, k + 1).where(F.col("neighbour_id") != F.col("id"))
     w_rank = F.row_number().over(Window.partitionBy("id").orderBy("rank"))
     near = near.withColumn("slot", w_rank - 1).where(F.col("slot") < k)
     found = near.groupBy("id").agg(F.count(F.lit(1)).alias("found"))

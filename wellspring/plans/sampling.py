@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellspring.operators import oversample, sampling
+from wellspring.session import write_scratch
 from wellspring.sources.survey import NUMERIC, labelled_rows
 
 SEED = 23
@@ -31,7 +32,7 @@ def repeated_kfold(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def smote(spark: SparkSession, table_dir: str) -> DataFrame:
     """Repair class grown to the size of the non-functional class with SMOTE rows."""
-    df = labelled_rows(spark, table_dir).select("id", "target", *NUMERIC).dropna(subset=NUMERIC)
+    df = write_scratch(labelled_rows(spark, table_dir).select("id", "target", *NUMERIC).dropna(subset=NUMERIC), "measured")
     n0 = df.where(F.col("target") == 0).count()
-    out = oversample.smote(df, NUMERIC, "target", 1, n0, 5, SEED, grid=("gps_height", "population"))
+    out = oversample.smote(df, NUMERIC, "target", 1, n0, 5, SEED)
     return out.select("id", "synthetic", F.col("target").cast("int"), *NUMERIC)
