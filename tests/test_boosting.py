@@ -23,3 +23,11 @@ def test_learns_an_interaction_and_survives_saving(spark, tmp_path):
     again = BoostedModel.load(spark, str(tmp_path / "model")).transform(rows)
     both = again.join(model.transform(rows).select("id", F.col("prediction").alias("first")), "id")
     assert both.where("prediction = first").count() == 1500
+
+
+def test_few_more_rows_are_sorted_than_fitted(spark):
+    rows, trees = spark.range(60_000), BoostedTrees(max_rows=5000)
+    few, first = trees._few(rows), F.xxhash64("id")
+    assert 5000 <= few.count() < 6000
+    assert few.orderBy(first).limit(5000).exceptAll(rows.orderBy(first).limit(5000)).count() == 0
+    assert trees._few(rows.limit(3000)).count() == 3000
