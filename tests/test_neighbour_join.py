@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from wellspring.operators import neighbours
 from wellspring.operators.neighbours import knn_join
 from wellspring.session import write_scratch
@@ -23,10 +25,11 @@ def test_wide_vectors_shared_positions_and_far_queries(spark):
     assert knn_join(frame(asked).limit(0), frame(points)).count() == 0
 
 
-def test_the_driver_collects_no_side_of_the_join(spark, monkeypatch):
+@pytest.mark.parametrize("exact", [True, False])
+def test_the_driver_collects_no_side_of_the_join(spark, monkeypatch, exact):
     written = []
     monkeypatch.setattr(neighbours, "write_scratch", lambda df, name: written.append(df) or write_scratch(df, name))
     points = spark.range(200).selectExpr("id", "rand(1) as gx", "rand(2) as gy").selectExpr("*", "array(gx, gy) as vec")
-    assert neighbours.knn_join(points, points).count() == 1000
+    assert neighbours.knn_join(points, points, exact=exact).count() == 1000
     plans = [df._jdf.queryExecution().executedPlan().toString() for df in written]
     assert plans and not any("Broadcast" in plan for plan in plans)
