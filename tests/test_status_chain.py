@@ -1,5 +1,6 @@
 """The status chain end to end: generated features take part, and every scoring point gets a status."""
 
+from wellspring.plans import status
 from wellspring.plans.status import StatusChain
 from wellspring.sources.survey import labelled_rows, survey_rows
 
@@ -14,3 +15,7 @@ def test_chain_uses_pair_features_and_beats_the_majority(spark, small_dir):
     assert sum(r.prediction == r.target for r in found) / len(found) > majority
     scoring = survey_rows(spark, small_dir, "waterpoints_scoring")
     assert {r.id for r in chain.predict(scoring).collect()} == {r.id for r in scoring.select("id").collect()}
+
+
+def test_labelled_rows_are_joined_once(spark, small_dir):
+    assert "Join" not in status._labelled(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
