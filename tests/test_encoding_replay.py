@@ -5,6 +5,6 @@ import pytest
 from wellspring.plans import encoding
 
 
-@pytest.mark.parametrize("query", [encoding.encode_ordinal])
+@pytest.mark.parametrize("query", [encoding.encode_ordinal, encoding.encode_stacked])
 def test_encoding_does_not_fit_again_while_it_replays(spark, small_dir, query):
     assert not [f for f in query(spark, small_dir).inputFiles() if "waterpoint_status" in f]
