@@ -2,9 +2,17 @@
 
 import pytest
 
+from wellspring.operators import encoders
 from wellspring.plans import encoding
 
 
 @pytest.mark.parametrize("query", [encoding.encode_ordinal, encoding.encode_stacked])
 def test_encoding_does_not_fit_again_while_it_replays(spark, small_dir, query):
     assert not [f for f in query(spark, small_dir).inputFiles() if "waterpoint_status" in f]
+
+
+def test_rows_with_many_features_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(encoders, "ROWS_PER_TASK", 10_000, raising=False)
+    rows = spark.createDataFrame([(i, f"level {i}") for i in range(300)], "id long, name string").dropDuplicates(["id"])
+    found = encoders.fit_onehot(rows, ["name"]).transform_long(rows).selectExpr("value", "spark_partition_id() AS part")
+    assert found.where("value = 1").count() == 300 and found.select("part").distinct().count() > 1
