@@ -19,3 +19,10 @@ def test_chain_uses_pair_features_and_beats_the_majority(spark, small_dir):
 
 def test_labelled_rows_are_joined_once(spark, small_dir):
     assert "Join" not in status._labelled(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_cleaning_reads_rows_once(spark, small_dir):
+    labelled = status._labelled(spark, small_dir)
+    cleaned = status.CleanModel.fit(labelled).transform(labelled, ["target"])
+    assert cleaned._jdf.queryExecution().optimizedPlan().toString().count("] parquet") == 1
+    assert cleaned.count() == labelled.count() and cleaned.columns[-1] == "target"
