@@ -2,8 +2,9 @@
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
-from wellspring.functions.stats import exact_quantiles, select_ranks
+from wellspring.functions.stats import cumulative_below, exact_quantiles, select_ranks
 from wellspring.operators import association, neighbours
 from wellspring.plans import associations
 from wellspring.plans import neighbours as neighbour_jobs
@@ -62,6 +63,23 @@ def test_rank_correlations_match_brute_force(spark, small_dir):
         assert abs(tau[c] - _kendall_tau_b(x, y)) < 1e-9
 
 
+def test_rank_correlations_read_their_rows_once(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    spark.range(600).select((F.col("id") % 3).cast("int").alias("target"), F.sqrt("id").alias("x")).write.parquet(path)
+    given = spark.read.parquet(path)
+    for found in (association.spearman_with_target(given, ["x"]), association.kendall_with_target(given, ["x"])):
+        assert not any(path in file for file in found.inputFiles())
+
+
+def test_cumulative_below_counts_smaller_values(spark):
+    counts = spark.range(900).select((F.col("id") % 2).alias("g"), (F.col("id") / 7).alias("v"), (F.col("id") % 5 + 1).alias("n"))
+    rows = [tuple(r) for r in counts.collect()]
+    for buckets in (2, 7, 256):
+        got = cumulative_below(counts, "g", "v", ["n"], buckets).collect()
+        assert len(got) == len(rows)
+        assert all(r["below_n"] == sum(n for g, v, n in rows if g == r["g"] and v < r["v"]) for r in got)
+
+
 def test_cramers_v_worked_example(spark):
     # Made-up counts [[3, 1], [1, 3]] and a constant column.
     rows = [("a", 0)] * 3 + [("a", 1)] + [("b", 0)] + [("b", 1)] * 3
